@@ -32,3 +32,18 @@ def dedup(keywords: DataFrame) -> DataFrame:
             .agg(F.min("keyword_id").alias("keyword_id"),
                  F.min_by("index", "keyword_id").alias("index"),
                  F.count(F.lit(1)).alias("members")))
+
+
+def keyword_table(requests: DataFrame, n_shards: int = 4) -> DataFrame:
+    """A keyword table from (keyword, category, candidate_id) requests.
+
+    Requests with the same exact keyword and category become one keyword
+    row; its ``keyword_id`` is the smallest candidate id and its shard
+    (``index``) is ``keyword_id % n_shards``.  Requests with a null keyword
+    or category are left out.
+    """
+    grouped = (requests.where(F.col("keyword").isNotNull() & F.col("category").isNotNull())
+               .groupBy("keyword", "category")
+               .agg(F.min("candidate_id").alias("keyword_id")))
+    return grouped.select("keyword_id", (F.col("keyword_id") % n_shards).alias("index"),
+                          "keyword", "category")

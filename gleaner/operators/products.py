@@ -157,3 +157,10 @@ def ingest_products(keywords: DataFrame, runs: DataFrame, hits: DataFrame,
     if priced:
         good = apply_price_rules(good)
     return IngestResult(normalize_products(good, host), failed)
+
+
+def usable_products(hits: DataFrame, host: HostInfo = HostInfo(),
+                    keep: tuple[str, ...] = ("search_id",)) -> DataFrame:
+    """Product rows of every search in ``hits`` that has no bad item."""
+    good = drop_failed_searches(hits, failed_search_ids(hits))
+    return normalize_products(good, host, keep=list(keep))

@@ -92,21 +92,3 @@ def document_lines(spark: SparkSession, root: str) -> DataFrame:
 def documents_word_count(spark: SparkSession, root: str) -> DataFrame:
     """Word counts over the shared documents corpus."""
     return ops.word_count(ops.tokens(document_lines(spark, root)))
-
-
-def padded_document_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Lines of documents with a blank tail added to every tenth doc_id.
-
-    Each text gets LF, space and tab appended when ``doc_id % 10 = 0`` and is
-    split at every LF; every piece is a line, including an empty last one,
-    and CRs are kept.
-    """
-    docs = read_table(spark, root, "documents").where(F.col("text").isNotNull())
-    text = F.when(F.col("doc_id") % 10 == 0, F.concat("text", F.lit("\n \t"))).otherwise(F.col("text"))
-    return docs.select(F.explode(F.split(text, "\n", -1)).alias("line"))
-
-
-def documents_text_metrics(spark: SparkSession, root: str) -> DataFrame:
-    """The word job's metrics over the padded document lines."""
-    return ops.text_metrics(padded_document_lines(spark, root))
-
