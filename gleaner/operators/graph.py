@@ -58,30 +58,70 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
             .select("node", F.coalesce("component", "node").alias("component")))
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9,
+def _remove(path: str) -> None:
+    """Delete a folder this job wrote itself."""
+    from pyarrow import fs
+    filesystem, base = fs.FileSystem.from_uri(path)
+    filesystem.delete_dir(base)
+
+
+def pagerank(edges: DataFrame, work_dir: str, damping: float = 0.85, tol: float = 1e-7,
              max_iter: int = 200) -> DataFrame:
     """PageRank of an undirected graph given as distinct edges (u, v); returns (node, score).
 
     Every node spreads its score equally over its edges; teleport is uniform
-    over all nodes with an edge.  Iterates until the largest absolute change
-    of any score is below ``tol``.
+    over all nodes with an edge.  The fixed point solves
+    ``r = (1 - d) / N + d * P r`` with ``P`` the random-walk transition.  On
+    an undirected graph ``P`` is similar to a symmetric matrix, so its
+    spectrum is real and inside [-1, 1]; Chebyshev semi-iteration then
+    converges at ``d / (1 + sqrt(1 - d^2))`` per step (about 0.56 for
+    d = 0.85) instead of ``d`` for power iteration, which on bipartite graphs
+    oscillates along the eigenvalue -1.  Iteration stops when no score moves
+    by more than ``tol`` of itself in one step.
+
+    Each step's scores are written as Parquet under ``work_dir`` (a folder
+    on shared storage) and read back, which cuts lineage completely; a lost
+    executor costs at most one step.  Step folders are removed once two
+    newer steps exist.
     """
-    sym = _symmetric(edges).checkpoint()
+    spark = edges.sparkSession
+    sym = _symmetric(edges)
     degree = sym.groupBy("u").agg(F.count(F.lit(1)).alias("deg"))
+    sym.join(degree, "u").select(
+        "u", "v", (F.lit(1.0) / F.col("deg")).alias("w")).write.parquet(f"{work_dir}/edges")
+    out_edges = spark.read.parquet(f"{work_dir}/edges")
     n = degree.count()
-    out_edges = sym.join(degree, "u").select("u", "v", (F.lit(1.0) / F.col("deg")).alias("w")) \
-        .checkpoint()
-    ranks = degree.select(F.col("u").alias("node"), F.lit(1.0 / n).alias("score")).checkpoint()
     base = (1.0 - damping) / n
-    for _ in range(max_iter):
-        contrib = (out_edges.join(ranks.withColumnRenamed("node", "u"), "u")
+
+    def step(x: DataFrame) -> DataFrame:
+        contrib = (out_edges.join(x.withColumnRenamed("node", "u"), "u")
                    .groupBy(F.col("v").alias("node"))
                    .agg(F.sum(F.col("score") * F.col("w")).alias("s")))
-        new = contrib.select("node", (F.lit(base) + F.lit(damping) * F.col("s")).alias("score")) \
-            .checkpoint()
-        delta = (new.join(ranks.withColumnRenamed("score", "old"), "node")
-                 .agg(F.max(F.abs(F.col("score") - F.col("old")))).first()[0])
-        ranks = new
-        if delta is not None and delta < tol:
+        return contrib.select("node", (F.lit(base) + F.lit(damping) * F.col("s")).alias("y"))
+
+    def save(df: DataFrame, i: int) -> DataFrame:
+        df.write.parquet(f"{work_dir}/step={i}")
+        return spark.read.parquet(f"{work_dir}/step={i}")
+
+    prev = save(degree.select(F.col("u").alias("node"), F.lit(1.0 / n).alias("score"),
+                              F.lit(None).cast("double").alias("change")), 0)
+    x = save(step(prev).join(prev.select("node", F.col("score").alias("old")), "node")
+             .select("node", F.col("y").alias("score"),
+                     (F.abs(F.col("y") - F.col("old")) / F.col("y")).alias("change")), 1)
+    rho2 = damping * damping
+    omega = 2.0 / (2.0 - rho2)
+    for i in range(2, max_iter + 1):
+        mixed = (step(x).join(prev.select("node", F.col("score").alias("p")), "node")
+                 .join(x.select("node", F.col("score").alias("old")), "node")
+                 .select("node", (F.lit(omega) * (F.col("y") - F.col("p")) + F.col("p"))
+                         .alias("score"), "old"))
+        new = save(mixed.select("node", "score",
+                                (F.abs(F.col("score") - F.col("old")) / F.col("score"))
+                                .alias("change")), i)
+        _remove(f"{work_dir}/step={i - 2}")
+        prev, x = x, new
+        omega = 1.0 / (1.0 - rho2 * omega / 4.0)
+        change = x.agg(F.max("change")).first()[0]
+        if change is not None and change < tol:
             break
-    return ranks
+    return x.select("node", "score")

@@ -63,14 +63,21 @@ def accuracy(predicted: DataFrame, label: str = "label", out: str = "category")
     return float(row["a"]) if row["a"] is not None else float("nan")
 
 
+CLUSTER_FEATURES = 1 << 14
+
+
 def cluster_texts(df: DataFrame, tokens: str = "tokens", k: int = 32, seed: int = 7
                   ) -> DataFrame:
-    """Rows of ``df`` with ``cluster``: k-means over normalised TF-IDF vectors."""
+    """Rows of ``df`` with ``cluster``: k-means over normalised TF-IDF vectors.
+
+    Centres are dense, so the hashed space is kept small enough for the
+    centres to be shipped to every task cheaply each iteration.
+    """
     pipeline = Pipeline(stages=[
-        HashingTF(inputCol=tokens, outputCol="tf", numFeatures=NUM_FEATURES),
+        HashingTF(inputCol=tokens, outputCol="tf", numFeatures=CLUSTER_FEATURES),
         IDF(inputCol="tf", outputCol="tfidf", minDocFreq=2),
         Normalizer(inputCol="tfidf", outputCol="features"),
         KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed,
-               initMode="k-means||", maxIter=30),
+               initMode="k-means||", maxIter=20),
     ])
     return pipeline.fit(df).transform(df)
