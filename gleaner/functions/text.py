@@ -35,8 +35,10 @@ def split_lines(body: Column) -> Column:
     does not start another line; an empty or null body has no lines.  A lone
     CR inside a line is kept.
     """
-    pieces = F.split(body, "\n", -1)
-    kept = F.filter(pieces, lambda x, i: (i < F.size(pieces) - 1) | (x != F.lit("")))
+    # Dropping one final LF before splitting keeps this linear: a lambda that
+    # looked at the split array would re-split the body for every element.
+    pieces = F.split(F.regexp_replace(body, "\n\\z", ""), "\n", -1)
+    kept = F.when(body == F.lit(""), F.array().cast("array<string>")).otherwise(pieces)
     return F.transform(kept, lambda x: F.regexp_replace(x, "\r\\z", ""))
 
 

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from gleaner.operators import text as ops
 from gleaner.session import new_run_dir
-from gleaner.sources.tables import read_table
+from gleaner.sources.tables import read_table, spread
 from gleaner.sources.text import lines_of_bodies
 from gleaner.sinks.text import write_lines
 
 
 def file_lines(spark: SparkSession, root: str) -> DataFrame:
-    return lines_of_bodies(read_table(spark, root, "text_files"))
+    return lines_of_bodies(spread(read_table(spark, root, "text_files")))
 
 
 def text_line_scan(spark: SparkSession, root: str) -> DataFrame:
@@ -85,8 +85,8 @@ def word_count_job(spark: SparkSession, root: str, output_dir: str | None = None
 
 def document_lines(spark: SparkSession, root: str) -> DataFrame:
     """Lines of the shared documents: text split at LF, one trailing CR removed."""
-    return lines_of_bodies(read_table(spark, root, "documents").where(F.col("text").isNotNull()),
-                           body="text", keep=("doc_id",))
+    docs = read_table(spark, root, "documents").where(F.col("text").isNotNull())
+    return lines_of_bodies(spread(docs.select("doc_id", "text")), body="text", keep=("doc_id",))
 
 
 def documents_word_count(spark: SparkSession, root: str) -> DataFrame:
