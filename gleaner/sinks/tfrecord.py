@@ -44,11 +44,18 @@ class TFRecordWriter(DataSourceArrowWriter):
         return ShardWritten(staged, count)
 
     def commit(self, messages):
+        from pyarrow import fs
         filesystem, base = _fs(self.folder)
         shards = [m for m in messages if m is not None]
         for i, message in enumerate(shards):
             final = f"{base}/{self.prefix}-{i:05d}-of-{len(shards):05d}{self.suffix}"
             filesystem.move(message.staged, final)
+        # Attempts of a task that were retried or lost left staged files of
+        # this job behind; none of them was committed.
+        leftovers = filesystem.get_file_info(fs.FileSelector(base))
+        for info in leftovers:
+            if info.base_name.startswith(f".{self.job}-"):
+                filesystem.delete_file(info.path)
 
     def abort(self, messages):
         filesystem, _ = _fs(self.folder)
