@@ -19,12 +19,17 @@ from pyspark.ml.feature import IDF, HashingTF, IndexToString, Normalizer, String
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-NUM_FEATURES = 1 << 18
+NUM_FEATURES = 1 << 16
+
+
+def text_words(text: Column) -> Column:
+    """Lower-case runs of letters and digits of ``text``."""
+    return F.filter(F.split(F.lower(text), "[^\\p{L}\\p{N}]+"), lambda w: w != F.lit(""))
 
 
 def text_tokens(text: Column, ngram: int = 3) -> Column:
     """Lower-case words of ``text`` plus character n-grams of each padded word."""
-    words = F.filter(F.split(F.lower(text), "[^\\p{L}\\p{N}]+"), lambda w: w != F.lit(""))
+    words = text_words(text)
     padded = F.transform(words, lambda w: F.concat(F.lit("<"), w, F.lit(">")))
     grams = F.flatten(F.transform(padded, lambda w: F.transform(
         F.sequence(F.lit(1), F.greatest(F.length(w) - ngram + 1, F.lit(1))),
@@ -78,6 +83,6 @@ def cluster_texts(df: DataFrame, tokens: str = "tokens", k: int = 32, seed: int
         IDF(inputCol="tf", outputCol="tfidf", minDocFreq=2),
         Normalizer(inputCol="tfidf", outputCol="features"),
         KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed,
-               initMode="k-means||", maxIter=20),
+               initMode="k-means||", maxIter=12),
     ])
     return pipeline.fit(df).transform(df)

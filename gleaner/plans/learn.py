@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gleaner.functions.text import normalize_phrase_udf
 from gleaner.operators import learn, searches
-from gleaner.operators.ranking import top_k_per_group
+from gleaner.session import new_run_dir
 from gleaner.sources.tables import read_table
 
 TRAIN_BUCKETS = 8  # of 10: an 80/20 split by key hash
@@ -40,18 +40,31 @@ def asin_labels(spark: SparkSession, root: str) -> DataFrame:
                                read_table(spark, root, "search_keywords"))
     counts = (facts.where(F.col("category").isNotNull())
               .groupBy("asin", "category").agg(F.count(F.lit(1)).alias("n")))
-    best = top_k_per_group(counts, ["asin"], [F.col("n").desc(), F.col("category").asc()], 1,
-                           salt_buckets=1)
-    return best.select("asin", F.col("category").alias("label"))
+    # Largest count first, then the smallest category: one partial aggregate.
+    return counts.groupBy("asin").agg(
+        F.min_by("category", F.struct(-F.col("n"), F.col("category"))).alias("label"))
+
+
+def _staged(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to the shared folder and read it back.
+
+    Training, evaluation and prediction each scan their input; reading a
+    staged table keeps them from recomputing the joins over all hits.
+    """
+    path = f"{new_run_dir(spark, label)}/data"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def classify_titles(spark: SparkSession, root: str) -> Labelled:
-    docs = asin_documents(spark, root)
-    labelled = docs.join(asin_labels(spark, root), "asin")
+    staged = _staged(spark, asin_documents(spark, root).drop("tokens")
+                     .join(asin_labels(spark, root), "asin", "left"), "title_docs")
+    docs = staged.withColumn("tokens", learn.text_tokens(F.col("text")))
+    labelled = docs.where(F.col("label").isNotNull())
     bucket = learn.split_bucket(F.col("asin"))
     model = learn.train_classifier(labelled.where(bucket < TRAIN_BUCKETS))
     holdout = model.predict(labelled.where(bucket >= TRAIN_BUCKETS))
-    predictions = model.predict(docs).select("asin", "category")
+    predictions = model.predict(docs.drop("label")).select("asin", "category")
     return Labelled(predictions, learn.accuracy(holdout))
 
 
@@ -62,7 +75,10 @@ def title_category_classifier(spark: SparkSession, root: str) -> DataFrame:
 
 def fill_keyword_categories(spark: SparkSession, root: str) -> Labelled:
     kw = read_table(spark, root, "search_keywords").where(F.col("keyword").isNotNull())
-    kw = kw.withColumn("tokens", learn.text_tokens(normalize_phrase_udf(F.col("keyword"))))
+    kw = _staged(spark, kw.select("keyword_id", "category",
+                                  normalize_phrase_udf(F.col("keyword")).alias("norm")),
+                 "keyword_docs")
+    kw = kw.withColumn("tokens", learn.text_tokens(F.col("norm")))
     labelled = (kw.where(F.col("category").isNotNull())
                 .withColumn("label", searches.category_norm()).drop("category"))
     bucket = learn.split_bucket(F.col("keyword_id"))
@@ -79,7 +95,8 @@ def keyword_category_fill(spark: SparkSession, root: str) -> DataFrame:
 
 def title_clusters(spark: SparkSession, root: str, k: int = 32) -> DataFrame:
     """Items grouped into ``k`` clusters of similar titles, with each cluster's size."""
-    clustered = learn.cluster_texts(asin_documents(spark, root), k=k)
+    docs = asin_documents(spark, root).withColumn("tokens", learn.text_words(F.col("text")))
+    clustered = learn.cluster_texts(docs, k=k)
     sizes = clustered.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_size"))
     return (clustered.join(sizes, "cluster")
             .select("asin", F.col("text").alias("titles"), "cluster", "cluster_size"))

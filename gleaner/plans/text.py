@@ -69,9 +69,14 @@ def run_word_count_job(lines: DataFrame, output_dir: str) -> WordJobResult:
     observed_lines = lines.observe(line_obs, *ops.line_metric_columns(F.col("line")))
     token_rows = ops.tokens(observed_lines).observe(word_obs, *ops.word_metric_columns())
     write_lines(ops.format_counts(ops.word_count(token_rows)), output_dir)
-    metrics = {**line_obs.get, **word_obs.get}
-    mean = metrics.get("mean_len")
-    metrics["reported_mean"] = None if mean is None else int(mean)
+    try:
+        metrics = {**line_obs.get, **word_obs.get}
+        mean = metrics.get("mean_len")
+        metrics["reported_mean"] = None if mean is None else int(mean)
+    except Exception:
+        # An input without partitions runs no task, so nothing was observed;
+        # the same figures then come from one aggregation over no rows.
+        metrics = ops.text_metrics(lines).first().asDict()
     spark = lines.sparkSession
     counts = ops.parse_count_lines(spark.read.option("lineSep", "\n").text(output_dir))
     return WordJobResult(counts, output_dir, metrics)

@@ -182,3 +182,10 @@ def test_features_text_cases(spark):
     df = spark.createDataFrame([(None,), ([],), (["a", "b"],)], "f array<string>")
     from gleaner.functions.products import features_text
     assert [r.t for r in df.select(features_text(F.col("f")).alias("t")).collect()] == [None, "[]", '["a","b"]']
+
+
+def test_word_job_on_no_input(spark, scratch):
+    result = run_word_count_job(_lines(spark, []), os.path.join(scratch, "empty"))
+    assert result.counts.count() == 0
+    assert result.metrics["lines"] == 0 and result.metrics["words"] == 0
+    assert result.metrics["word_lengths"] == 0 and result.metrics["reported_mean"] is None
