@@ -38,6 +38,10 @@ class HostInfo:
     nation: str = "us"
 
 
+# Columns every product row must carry: the stamped host and version values.
+REQUIRED_PRODUCT_FIELDS = ("host_url", "host_code", "host_group", "host_name", "version_id",
+                           "nation")
+
 ITEM_COLUMNS = ["asin", "title", "detail_page_link", "l_image", "features", "brand",
                 "price", "lowest_price", "highest_price"]
 PRODUCT_COLUMNS = ITEM_COLUMNS + ["name", "host_url", "host_code", "host_group", "host_name",

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
-from gleaner.operators.products import HostInfo, ingest_products, shard_filter
+from gleaner.operators.products import (REQUIRED_PRODUCT_FIELDS, HostInfo, ingest_products,
+                                        shard_filter)
 from gleaner.session import new_run_dir, unique_name
 from gleaner.sinks.tables import replace_table
 from gleaner.sources.tables import read_table
@@ -27,8 +29,17 @@ def run_ingest(spark: SparkSession, root: str, *, shard: int | None, priced: boo
     result = ingest_products(keywords.select("keyword_id"),
                              read_table(spark, root, "search_runs"),
                              read_table(spark, root, "search_hits"), host, priced)
-    replace_table(spark, result.failed, f"{table}_failed_searches", location_root)
-    return replace_table(spark, result.products, table, location_root)
+    failed_required = T.StructType([T.StructField("search_id", T.LongType(), False)])
+    replace_table(spark, result.failed, f"{table}_failed_searches", location_root,
+                  required=failed_required)
+    return replace_table(spark, result.products, table, location_root,
+                         required=required_product_fields())
+
+
+def required_product_fields() -> T.StructType:
+    """The product columns that must be non-null before the table is replaced."""
+    return T.StructType([T.StructField(name, T.StringType(), False)
+                         for name in REQUIRED_PRODUCT_FIELDS])
 
 
 def product_ingest(spark: SparkSession, root: str, shard: int = 0, **kwargs) -> DataFrame:

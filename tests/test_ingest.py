@@ -1,3 +1,5 @@
+import pytest
+
 from gleaner.plans import ingest
 from oracle import assert_same_rows
 
@@ -15,3 +17,24 @@ def test_shard_matches_sql(spark, sf001):
 def test_priced_matches_sql(spark, sf001):
     df = ingest.product_ingest_priced(spark, sf001)
     assert_same_rows(df, sf001, ingest.PRODUCTS_PRICED_SQL)
+
+
+def test_invalid_products_leave_table_untouched(spark, sf001, scratch):
+    from gleaner.operators.products import HostInfo
+    from gleaner.sinks.tables import ValidationError
+    ingest.product_ingest(spark, sf001, shard=1, table="ingest_guarded", location_root=scratch)
+    before = spark.table("ingest_guarded").count()
+    with pytest.raises(ValidationError):
+        ingest.product_ingest(spark, sf001, shard=0, table="ingest_guarded",
+                              location_root=scratch, host=HostInfo(host_code=None))
+    assert spark.table("ingest_guarded").count() == before
+
+
+def test_second_run_leaves_only_its_rows(spark, sf001, scratch):
+    first = ingest.product_ingest(spark, sf001, shard=1, table="ingest_twice", location_root=scratch)
+    n1 = first.count()
+    second = ingest.product_ingest(spark, sf001, shard=2, table="ingest_twice", location_root=scratch)
+    assert second.count() == spark.table("ingest_twice").count()
+    assert_same_rows(spark.table("ingest_twice"), sf001,
+                     ingest.PRODUCTS_SHARD0_SQL.replace("index = 0", "index = 2"))
+    assert n1 > 0

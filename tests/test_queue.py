@@ -1,7 +1,7 @@
 import json
 import unicodedata
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import duckdb
 import pytest
@@ -57,3 +57,13 @@ def test_keyword_duplicates_brute_force(spark, data_dir, tables):
     want = {(k, len(v), min(v), tuple(sorted(v))) for k, v in groups.items() if len(v) >= 2}
     got = set(rows_of_df(keywords.keyword_text_duplicates(spark, root)))
     assert got == want
+
+
+def test_drain_quarantine_matches_report(spark, sf001, scratch):
+    import os
+    from gleaner.streaming.queue import DrainPaths, drain_queue, quarantine_table
+    paths = DrainPaths.under(os.path.join(scratch, "drain"))
+    drain_queue(spark, sf001, paths)
+    got = Counter(rows_of_df(quarantine_table(spark, paths).select("msg_id", "payload", "reason")))
+    want = Counter(rows_of_df(queue.queue_payload_quarantine(spark, sf001).select("msg_id", "payload", "reason")))
+    assert got == want
