@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from gleaner.operators.products import (REQUIRED_PRODUCT_FIELDS, HostInfo, ingest_products,
-                                        shard_filter)
+                                        runs_of_keywords, shard_filter)
 from gleaner.session import new_run_dir, unique_name
 from gleaner.sinks.tables import replace_table
 from gleaner.sources.tables import read_table
@@ -57,6 +57,14 @@ def product_ingest_priced(spark: SparkSession, root: str, **kwargs) -> DataFrame
     return run_ingest(spark, root, shard=None, priced=True, **kwargs)
 
 
+def search_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Every captured hit of every known keyword row: keyword_id, search_id, position, item."""
+    runs = runs_of_keywords(read_table(spark, root, "search_runs").select("search_id", "keyword_id"),
+                            read_table(spark, root, "search_keywords").select("keyword_id"))
+    return read_table(spark, root, "search_hits").join(runs, "search_id").select(
+        "keyword_id", "search_id", "position", "item")
+
+
 def keyword_shard_scan(spark: SparkSession, root: str, shard: int | None = 0) -> DataFrame:
     """The keyword rows of one shard, as the ingest reads them."""
     return shard_filter(read_table(spark, root, "search_keywords"), shard)
@@ -118,3 +126,8 @@ SELECT item.asin, item.title, item.detail_page_link, item.l_image,
        item.detail_page_link AS product_url, 'us' AS nation
 FROM flagged WHERE priced AND search_id NOT IN (SELECT search_id FROM failed)
 """
+
+SEARCH_CATALOG_SQL = """
+SELECT r.keyword_id, h.search_id, h.position, h.item FROM search_hits h JOIN search_runs r USING (search_id)
+WHERE r.keyword_id IN (SELECT keyword_id FROM search_keywords)
+"""

@@ -37,6 +37,28 @@ def word_count(spark: SparkSession, root: str) -> DataFrame:
     return ops.word_count(all_tokens(spark, root))
 
 
+def tokenize(spark: SparkSession, root: str) -> DataFrame:
+    """Every word occurrence of every text file, with its file path."""
+    return all_tokens(spark, root, keep=("path",))
+
+
+def format_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Word counts over all text files rendered as ``word: count`` lines."""
+    return ops.format_counts(word_count(spark, root))
+
+
+def observed_metrics(spark: SparkSession, root: str, output_dir: str | None = None
+                     ) -> DataFrame:
+    """The metrics the word job observes while it writes its counts, as one row."""
+    output_dir = output_dir or new_run_dir(spark, "word_counts")
+    metrics = run_word_count_job(file_lines(spark, root), output_dir).metrics
+    columns = ["lines", "empty_lines", "words", "word_lengths", "min_len", "max_len",
+               "mean_len", "reported_mean"]
+    schema = ("lines bigint, empty_lines bigint, words bigint, word_lengths bigint, "
+              "min_len bigint, max_len bigint, mean_len double, reported_mean bigint")
+    return spark.createDataFrame([tuple(metrics.get(c) for c in columns)], schema)
+
+
 def word_count_per_file(spark: SparkSession, root: str) -> DataFrame:
     """Occurrences of each word within each file."""
     return ops.word_count(all_tokens(spark, root, keep=("path",)), keys=("path",))
@@ -97,3 +119,16 @@ def document_lines(spark: SparkSession, root: str) -> DataFrame:
 def documents_word_count(spark: SparkSession, root: str) -> DataFrame:
     """Word counts over the shared documents corpus."""
     return ops.word_count(ops.tokens(document_lines(spark, root)))
+
+
+# Reference statements, for checking the Spark plans against DuckDB.
+TOKENS_SQL = """
+WITH f AS (SELECT path, string_split(body, chr(10)) AS parts FROM text_files),
+l AS (SELECT path, regexp_replace(unnest(CASE WHEN parts[len(parts)] = '' THEN parts[1:len(parts)-1]
+      ELSE parts END), chr(13) || '$', '') AS line FROM f)
+SELECT path, unnest(regexp_extract_all(line, '[A-Za-z'']+')) AS word FROM l
+"""
+
+FORMAT_COUNTS_SQL = f"""
+SELECT word || ': ' || count(*) FROM ({TOKENS_SQL}) GROUP BY word
+"""

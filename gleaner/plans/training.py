@@ -99,6 +99,12 @@ def unlisted_blobs(spark: SparkSession, root: str) -> DataFrame:
     return ops.unlisted_blobs(ops.parse_manifest(manifest), blobs)
 
 
+def attach_blobs(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed manifest entries with their files: filename, label, length and MD5 of the bytes."""
+    manifest, blobs = _inputs(spark, root)
+    return ops.export_rows(ops.attach_blobs(ops.parse_manifest(manifest), blobs))
+
+
 def feature_record_bytes(spark: SparkSession, root: str) -> DataFrame:
     """Size and MD5 of each framed feature record."""
     manifest, blobs = _inputs(spark, root)
