@@ -98,18 +98,27 @@ def stream_products(spark: SparkSession, source_dir: str, hits_root: str, paths:
     Runs arrive in capture order; each micro-batch of runs is joined to the
     hits table on search_id (the small batch side is broadcast by adaptive
     execution after its size is measured), failed runs are dropped, and the
-    products are written to the batch's own folder.
+    products are written to the batch's own folder.  The batch's search_id
+    range is pushed to the hits scan, so row groups holding other runs are
+    skipped by their statistics.
     """
     runs = stream_table(spark, source_dir, "search_runs", max_files_per_trigger)
     hits = read_table(spark, hits_root, "search_hits")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch_runs = batch.select("search_id", "searched_at")
-        my_hits = hits_of_runs(hits, batch_runs)
+        batch_runs = batch.select("search_id", "searched_at").persist()
+        bounds = batch_runs.agg(F.min("search_id").alias("lo"), F.max("search_id").alias("hi")).first()
+        if bounds["lo"] is None:
+            batch_runs.unpersist()
+            return
+        # The id range is a pushed Parquet filter: row groups of other runs are skipped.
+        candidates = hits.where(F.col("search_id").between(bounds["lo"], bounds["hi"]))
+        my_hits = hits_of_runs(candidates, batch_runs)
         good = drop_failed_searches(my_hits, failed_search_ids(my_hits))
         products = normalize_products(good.join(batch_runs, "search_id"), host,
                                       keep=["search_id", "searched_at"])
         write_batch(products, paths.table, batch_id)
+        batch_runs.unpersist()
 
     query = (runs.writeStream.foreachBatch(publish)
              .option("checkpointLocation", paths.checkpoint)
