@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gleaner.session import cut_lineage
+
 
 def _symmetric(edges: DataFrame) -> DataFrame:
     both = edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
@@ -42,9 +44,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     contract every component to a star around its minimum node in
     O(log^2 n) rounds.  ``edges`` has columns u, v; ``nodes`` has ``node``.
     """
-    current = edges.select("u", "v").where(F.col("u") != F.col("v")).checkpoint()
+    current = cut_lineage(edges.select("u", "v").where(F.col("u") != F.col("v")))
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint()
+        nxt = cut_lineage(_small_star(_large_star(current)))
         changed = (nxt.exceptAll(current).limit(1).count()
                    + current.exceptAll(nxt).limit(1).count())
         current = nxt

@@ -56,3 +56,57 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
 def unique_name(prefix: str) -> str:
     """A table name that no earlier run has used."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df):
+    """Checkpoint ``df`` to the shared folder, computing it only once.
+
+    A plain ``checkpoint()`` runs the plan twice (once for the action, once
+    to write the checkpoint); caching first lets the write read the cached
+    blocks.  The returned DataFrame no longer depends on the cache.
+    """
+    cached = df.persist()
+    cut = cached.checkpoint()
+    cached.unpersist()
+    return cut
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of every executor.
+
+    Some stages run Python (Arrow UDFs, the TFRecord writer, file fetches);
+    their workers import ``gleaner``.  Unless the package is installed on the
+    cluster, it is zipped once per application into the shared folder and
+    added with ``addPyFile``.  Without a shared folder nothing is shipped and
+    the package must be installed on the executors.
+    """
+    import io
+    import os
+    import zipfile
+
+    from pyarrow import fs
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not path:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    archive.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    target = f"{path.rstrip('/')}/gleaner/pyfiles/{sc.applicationId}-{uuid.uuid4().hex[:8]}/gleaner.zip"
+    filesystem, base = fs.FileSystem.from_uri(target if "://" in target else "file://" + os.path.abspath(target))
+    filesystem.create_dir(os.path.dirname(base), recursive=True)
+    with filesystem.open_output_stream(base) as out:
+        out.write(buffer.getvalue())
+    sc.addPyFile(target)
+    _SHIPPED.add(sc.applicationId)

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from gleaner.session import ship_package
+
 PRICE = T.StructType([
     T.StructField("amount", T.StringType()),
     T.StructField("currency_code", T.StringType()),
@@ -93,7 +95,12 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` under ``root``, with its declared schema if known."""
+    """Read table ``name`` under ``root``, with its declared schema if known.
+
+    Also makes sure the executors can import this package (see
+    ``session.ship_package``), since several jobs run Python stages.
+    """
+    ship_package(spark)
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
@@ -108,6 +115,7 @@ def stream_table(spark: SparkSession, root: str, name: str,
     ``root`` are picked up in arrival order; a checkpoint on the writing side
     remembers which ones were processed.
     """
+    ship_package(spark)
     reader = (spark.readStream.schema(SCHEMAS[name])
               .option("pathGlobFilter", f"{name}*.parquet"))
     if max_files_per_trigger:
