@@ -67,7 +67,7 @@ def _remove(path: str) -> None:
     filesystem.delete_dir(base)
 
 
-def pagerank(edges: DataFrame, work_dir: str, damping: float = 0.85, tol: float = 1e-7,
+def pagerank(edges: DataFrame, work_dir: str, damping: float = 0.85, tol: float = 1e-5,
              max_iter: int = 200) -> DataFrame:
     """PageRank of an undirected graph given as distinct edges (u, v); returns (node, score).
 
@@ -79,7 +79,8 @@ def pagerank(edges: DataFrame, work_dir: str, damping: float = 0.85, tol: float
     converges at ``d / (1 + sqrt(1 - d^2))`` per step (about 0.56 for
     d = 0.85) instead of ``d`` for power iteration, which on bipartite graphs
     oscillates along the eigenvalue -1.  Iteration stops when no score moves
-    by more than ``tol`` of itself in one step.
+    by more than ``tol`` of itself in one step; the remaining error is then
+    about ``tol / (1 - rate)``, roughly 2.3e-5 relative for the default.
 
     Each step's scores are written as Parquet under ``work_dir`` (a folder
     on shared storage) and read back, which cuts lineage completely; a lost
