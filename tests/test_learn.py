@@ -41,3 +41,22 @@ def test_title_clusters_cover_items(spark, data_dir):
     rows = learn.title_clusters(spark, root).collect()
     assert len(rows) == len({r.asin for r in rows})
     assert sum(1 for _ in {r.cluster for r in rows}) > 1
+    sizes = {}
+    for r in rows:
+        sizes[r.cluster] = sizes.get(r.cluster, 0) + 1
+    assert all(r.cluster_size == sizes[r.cluster] for r in rows)
+
+
+def test_title_clusters_group_same_kind_of_product(spark, data_dir):
+    """Clusters should be far purer in keyword category than chance."""
+    from collections import Counter, defaultdict
+    root = f"{data_dir}/sf0.01"
+    labels = {r.asin: r.label for r in learn.asin_labels(spark, root).collect()}
+    members = defaultdict(list)
+    for r in learn.title_clusters(spark, root).collect():
+        if r.asin in labels:
+            members[r.cluster].append(labels[r.asin])
+    total = sum(len(m) for m in members.values())
+    purity = sum(Counter(m).most_common(1)[0][1] for m in members.values()) / total
+    chance = Counter(labels.values()).most_common(1)[0][1] / len(labels)
+    assert purity > 2 * chance
