@@ -33,8 +33,9 @@ def _python_valid(payload):
     return isinstance(obj, dict) and type(obj.get("keyword_id")) is int
 
 
-def test_payload_rules_agree_with_python(spark, sf001):
-    rows = duck(sf001).sql("SELECT DISTINCT payload FROM keyword_queue").fetchall()
+@pytest.mark.parametrize("tables", ["sf0.01", "sf0.1", "odd"])
+def test_payload_rules_agree_with_python(spark, data_dir, tables):
+    rows = duck(f"{data_dir}/{tables}").sql("SELECT DISTINCT payload FROM keyword_queue").fetchall()
     from gleaner.functions.queue import decode_payload
     from pyspark.sql import functions as F
     df = spark.createDataFrame([(r[0],) for r in rows], "payload string")
