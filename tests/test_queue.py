@@ -3,7 +3,6 @@ import unicodedata
 import re
 from collections import Counter, defaultdict
 
-import duckdb
 import pytest
 
 from gleaner.plans import keywords, queue
