@@ -68,7 +68,7 @@ def accuracy(predicted: DataFrame, label: str = "label", out: str = "category")
     return float(row["a"]) if row["a"] is not None else float("nan")
 
 
-CLUSTER_FEATURES = 1 << 14
+CLUSTER_FEATURES = 1 << 12
 
 
 def cluster_texts(df: DataFrame, tokens: str = "tokens", k: int = 32, seed: int = 7
