@@ -59,7 +59,14 @@ ARRIVALS_SCHEMA = T.StructType([T.StructField("window_start", T.TimestampType())
 def stream_queue_arrivals(spark: SparkSession, source_dir: str, paths: StreamPaths,
                           lateness: str = "48 hours", window: str = "1 hour",
                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Distinct queued messages per hour of enqueue time, redeliveries counted once."""
+    """Distinct queued messages per hour of enqueue time, redeliveries counted once.
+
+    The aggregation runs in append mode: a window is written exactly once,
+    when the watermark (latest enqueue time minus ``lateness``) has passed
+    its end, so no later row can change it.  When the input is exhausted,
+    the windows still open are read from the query's state store, giving the
+    final counts over all input without waiting for more data.
+    """
     queue = (stream_table(spark, source_dir, "keyword_queue", max_files_per_trigger)
              .withWatermark("enqueued_at", lateness)
              .dropDuplicates(["msg_id", "enqueued_at"]))
@@ -67,8 +74,34 @@ def stream_queue_arrivals(spark: SparkSession, source_dir: str, paths: StreamPat
               .agg(F.count(F.lit(1)).alias("messages"))
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                       "messages"))
-    run_to_changelog(counts, paths.table, paths.checkpoint)
-    return current_values(spark, paths.table, ARRIVALS_SCHEMA, ["window_start", "window_end"])
+    query = (counts.writeStream.outputMode("append")
+             .foreachBatch(lambda batch, batch_id: write_batch(batch, paths.table, batch_id))
+             .option("checkpointLocation", paths.checkpoint)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    final = read_batches(spark, paths.table, ARRIVALS_SCHEMA)
+    return final.unionByName(open_windows(spark, paths.checkpoint))
+
+
+def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Windows of the arrivals aggregation not yet emitted, with their counts so far."""
+    empty = spark.createDataFrame([], ARRIVALS_SCHEMA)
+    try:
+        operators = spark.read.format("state-metadata").load(checkpoint).collect()
+    except Exception as err:  # no batch has committed state yet
+        if "not exist" not in str(err) and "PATH_NOT_FOUND" not in str(err) \
+                and "STATE" not in str(err).upper():
+            raise
+        return empty
+    aggregation = [r.operatorId for r in operators if r.operatorName == "stateStoreSave"]
+    if not aggregation:
+        return empty
+    state = (spark.read.format("statestore").option("operatorId", aggregation[0])
+             .load(checkpoint))
+    key = state.schema["key"].dataType.fields[0].name
+    return state.select(F.col(f"key.{key}.start").alias("window_start"),
+                        F.col(f"key.{key}.end").alias("window_end"),
+                        F.col("value.count").cast("bigint").alias("messages"))
 
 
 RUNS_PER_DAY_SCHEMA = T.StructType([T.StructField("keyword_id", T.LongType()),
