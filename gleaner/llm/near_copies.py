@@ -243,7 +243,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
              .join(components, "node", "left").withColumn("component", F.coalesce("component", "node", "row"))
              .select("doc_id", "n", "component"))
     whole = stage(whole, "document-components")
-    names = whole.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    names = stage(whole.groupBy("component").agg(F.min("doc_id").alias("component_id")), "component-names")
     return whole.join(names, "component").select(
         "doc_id", F.col("n").alias("n_shingles"), "component_id",
         F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))

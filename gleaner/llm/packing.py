@@ -17,49 +17,100 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gleaner.llm.common import partitions, read, stage, tables_of
+from gleaner.llm.common import partitions, read, stage, tables_of, words
 from gleaner.session import ship_package
 
 MAX_TOKENS = 2048
 #: Token id put after each document.
 END = 0
-#: Distinct chunks of text whose ids a task remembers.
-REMEMBERED = 400_000
+#: Distinct words whose ids a worker remembers.
+REMEMBERED = 1_000_000
 
 
 class TokenIds:
-    """Ids of texts as little-endian unsigned 32-bit bytes.
+    """Token ids of whole texts.
 
-    The tokenizer drops ASCII white space and never joins what it separates,
-    so a text's ids are those of its chunks, and frequent chunks are encoded
-    once.
+    The tokenizer drops white space and never joins what it separates, so a
+    text's ids are those of its chunks.  It also ignores case and keeps
+    letters apart from marks, so most chunks are a word and marks that were
+    seen before.  New words of letters are encoded together, which costs half
+    of single calls, and told apart by the tokens that end a word.
     """
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.known: dict[str, bytes] = {}
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        chunks = [text.translate(_SPACES).split(" ") for text in texts]
-        new = list(set().union(*chunks).difference(self.known))
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.known: dict[str, bytes] = {"": b""}
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def __call__(self, texts: pa.Array) -> list[np.ndarray]:
+        texts = pc.fill_null(texts, "")
+        # Special tokens are written "<|name|>", in lower case only.
+        special = pc.match_substring(texts, "<|")
+        chunks, codes, sizes = words(pc.if_else(special, "", texts))
+        coded = self._chunks(chunks.to_pylist())
+        # Put the ids of the distinct chunks in a row, and pick each text's from it.
+        lengths = np.array([len(c) // 4 for c in coded], np.int64)
+        starts = np.cumsum(lengths) - lengths
+        each = lengths[codes]
+        ends = np.cumsum(each)
+        at = np.repeat(starts[codes] - ends + each, each) + np.arange(each.sum())
+        ids = np.frombuffer(b"".join(coded), "<u4")[at]
+        found = np.split(ids, np.concatenate([[0], ends])[np.cumsum(sizes)[:-1]])
+        for i in np.flatnonzero(special.to_numpy(zero_copy_only=False)):
+            found[i], = self._encode([texts[int(i)].as_py()])
+        return found
+
+    def _chunks(self, chunks: list[str]) -> list[bytes]:
+        cut = []
+        for chunk in chunks:
+            word = chunk.rstrip(_MARKS)
+            cut.append((word, chunk[len(word):]) if word[-1:] in _LETTERS else (chunk, ""))
+        self._learn(set(chain.from_iterable(cut)))
+        return [self.known[word] + self.known[marks] if marks else self.known[word] for word, marks in cut]
+
+    def _learn(self, parts: set[str]) -> None:
+        new = parts - self.known.keys()
         if len(self.known) + len(new) > REMEMBERED:
-            self.known = {}
-            new = list(set().union(*chunks))
-        for start in range(0, len(new), 10_000):
-            some = new[start:start + 10_000]
-            for chunk, code in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
-                self.known[chunk] = np.array(code.ids, "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, c)) for c in chunks]
+            self.known = {"": b""}
+            new = parts - self.known.keys()
+        plain = [w for w in new if _LETTERS.issuperset(w)]
+        for start in range(0, len(plain), 20_000):
+            some = plain[start:start + 20_000]
+            ids, = self._encode([" ".join(some)])
+            ends = ((np.flatnonzero(self.ends[ids]) + 1) * 4).tolist()
+            data = ids.tobytes()
+            self.known.update((w, data[a:b]) for w, a, b in zip(some, [0, *ends[:-1]], ends, strict=True))
+        other = list(new.difference(plain))
+        self.known.update((w, ids.tobytes()) for w, ids in zip(other, self._encode(other), strict=True))
+
+
+#: Marks that may follow a word; the apostrophe can belong to it.
+_MARKS = '!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'
+#: Latin letters, whose runs are one unit each, and no text at all.  The dotted
+#: capital I is left out: its lower case is a letter and a mark.
+_LETTERS = frozenset(c for c in map(chr, range(0x250)) if c.isalpha() and c != "\u0130") | {""}
+
 
+@lru_cache(maxsize=1)
+def token_ids(tokenizer_json: str) -> TokenIds:
+    """The encoder of a worker process, which remembers words from task to task."""
+    return TokenIds(tokenizer_json)
 
-_SPACES = {i: " " for i in range(9, 14)}
 
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -77,11 +128,10 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, max_tokens: int = MAX_TOK
     end = np.array([END], "<u4").tobytes()
 
     def encode(batches):
-        ids_of = TokenIds(tokenizer_json)
-        for batch in tables_of(batches, 200):
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            rows = [(doc, *p) for doc, ids in zip(batch.column("doc_id").to_pylist(), ids_of(texts), strict=True)
-                    for p in cut(ids + end, max_tokens)]
+        ids_of = token_ids(tokenizer_json)
+        for batch in tables_of(batches, 4000):
+            rows = [(doc, *p) for doc, ids in zip(batch.column("doc_id").to_pylist(), ids_of(batch.column("text")), strict=True)
+                    for p in cut(ids.tobytes() + end, max_tokens)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), _PIECE_TYPES, strict=True)],
                 ["doc_id", "piece", "start", "length", "ids_crc32"])
