@@ -68,6 +68,23 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(count, "word string, n long").where("n > 0").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def frequent_words(counts: DataFrame) -> dict[str, int]:
+    """Counts of up to ``SENT`` words, the most frequent first.
+
+    Words are told apart by steps of a count's logarithm, of which there are a
+    few thousand, so that no task has to sort them all.
+    """
+    step = F.floor(F.log2("n") * 64)
+    left, least = SENT, None
+    for r in sorted(counts.groupBy(step.alias("step")).count().collect(), key=lambda r: -r["step"]):
+        left -= r["count"]
+        if left < 0:
+            break
+        least = r["step"]
+    found = counts.where(step >= least).collect() if least is not None else []
+    return {r["word"]: r["n"] for r in sorted(found, key=lambda r: (-r["n"], r["word"]))}
+
+
 def count_pairs(docs: DataFrame, symbols: dict[str, int]) -> np.ndarray:
     """How often each symbol follows each, over all texts."""
     def count(batches):
@@ -151,7 +168,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     ship_package(spark)
     counts = stage(count_words(training), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    often = {r["word"]: r["n"] for r in counts.orderBy(F.desc("n"), "word").limit(SENT).toLocalIterator()}
+    often = frequent_words(counts)
     symbols = {word: i for i, word in enumerate([END, *[w for w in often if w != END][:FREQUENT - 1]])}
     model = train(count_pairs(training, symbols)) if total else None
     # Each class's words and their tokens, for a word's share of its class.
