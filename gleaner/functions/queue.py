@@ -15,6 +15,18 @@ def _field(v: Column, name: str) -> Column:
     return F.try_variant_get(v, f"$.{name}", "variant")
 
 
+def parse_whole_json(text: Column) -> Column:
+    """The text as a VARIANT, null unless all of it is one JSON value.
+
+    The parser stops after the first value.  Inside a list, with a marker
+    behind it, anything that follows the value moves or breaks the marker.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end of value"]')))
+    marker = F.try_variant_get(listed, "$[1]", "string") == F.lit("end of value")
+    alone = F.try_variant_get(listed, "$[2]", "variant").isNull()
+    return F.when(marker & alone, F.try_variant_get(listed, "$[0]", "variant"))
+
+
 def _kind(v: Column) -> Column:
     return F.schema_of_variant(v)
 
@@ -25,7 +37,7 @@ def decode_payload(payload: Column) -> Column:
     ``reason`` is null for a valid payload, else 'not_json', 'not_object' or
     'no_keyword_id'.
     """
-    v = F.try_parse_json(payload)
+    v = parse_whole_json(payload)
     is_object = F.coalesce(_kind(v).startswith("OBJECT"), F.lit(False))
     kid = _field(v, "keyword_id")
     has_id = is_object & F.coalesce(_kind(kid) == F.lit("BIGINT"), F.lit(False))

@@ -65,7 +65,8 @@ def upper_trim(c: Column) -> Column:
     return F.upper(trim_space(c))
 
 
-_SPACE_RUN = re.compile(r"\s+")
+# Unicode white space; Python also counts the separators U+001C to U+001F.
+_SPACE_RUN = re.compile(r"[^\S\x1c-\x1f]+")
 
 
 def normalize_phrase(text: str | None) -> str | None:
@@ -73,7 +74,7 @@ def normalize_phrase(text: str | None) -> str | None:
     if text is None:
         return None
     folded = unicodedata.normalize("NFKC", text).lower()
-    return _SPACE_RUN.sub(" ", folded).strip()
+    return _SPACE_RUN.sub(" ", folded).strip(" ")
 
 
 @F.pandas_udf(T.StringType())
@@ -95,3 +96,8 @@ def title_terms(text: str | None) -> list[str] | None:
 @F.pandas_udf(T.ArrayType(T.StringType()))
 def title_terms_udf(texts: pd.Series) -> pd.Series:
     return texts.map(title_terms, na_action="ignore")
+
+
+def utc_day(moment: Column) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(moment) / 86_400_000_000).cast("int"))

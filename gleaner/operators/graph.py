@@ -125,6 +125,8 @@ def pagerank(edges: DataFrame, work_dir: str, damping: float = 0.85, tol: float
         prev, x = x, new
         omega = 1.0 / (1.0 - rho2 * omega / 4.0)
         change = x.agg(F.max("change")).first()[0]
-        if change is not None and change < tol:
+        if change is None or change < tol:
             break
+    else:
+        raise RuntimeError(f"PageRank did not converge in {max_iter} steps")
     return x.select("node", "score")

@@ -80,7 +80,7 @@ def cluster_texts(df: DataFrame, tokens: str = "tokens", k: int = 32, seed: int
     """
     pipeline = Pipeline(stages=[
         HashingTF(inputCol=tokens, outputCol="tf", numFeatures=CLUSTER_FEATURES),
-        IDF(inputCol="tf", outputCol="tfidf", minDocFreq=2),
+        IDF(inputCol="tf", outputCol="tfidf", minDocFreq=1),
         Normalizer(inputCol="tfidf", outputCol="features"),
         KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed,
                initMode="k-means||", maxIter=12),

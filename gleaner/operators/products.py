@@ -73,7 +73,8 @@ def hits_of_runs(hits: DataFrame, runs: DataFrame) -> DataFrame:
 def bad_item(item: Column | None = None) -> Column:
     """An item that fails its search: null, or null image struct."""
     item = F.col("item") if item is None else item
-    return item.isNull() | item.getField("l_image").isNull()
+    # The image of a null item is null too; asking for it alone reads one field.
+    return item.getField("l_image").isNull()
 
 
 def bad_priced_item(item: Column | None = None) -> Column:

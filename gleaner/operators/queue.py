@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gleaner.functions.text import utc_day
 from gleaner.functions.queue import decode_payload
 from gleaner.operators.searches import is_ok, lag_seconds
 
@@ -78,7 +79,7 @@ def search_latency(drained: DataFrame, runs: DataFrame) -> DataFrame:
               .groupBy("keyword_id", "first_enqueued_at")
               .agg(F.min("searched_at").alias("first_ok")))
     wait = lag_seconds(F.col("first_ok"), F.col("first_enqueued_at"))
-    return (served.select(F.to_date("first_enqueued_at").alias("day"), wait.alias("wait"))
+    return (served.select(utc_day("first_enqueued_at").alias("day"), wait.alias("wait"))
             .groupBy("day").agg(F.count(F.lit(1)).alias("keywords"),
                                 F.avg("wait").alias("mean_wait_s"),
                                 F.max("wait").alias("max_wait_s")))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleaner.functions.numbers import integer_value, is_integer_text
-from gleaner.functions.text import lower_trim, trim_space, upper_trim
+from gleaner.functions.text import lower_trim, trim_space, upper_trim, utc_day
 from gleaner.operators.products import bad_item
 
 
@@ -110,7 +110,7 @@ def shard_balance(keywords: DataFrame, runs: DataFrame, hits: DataFrame) -> Data
 def daily_search_volume(runs: DataFrame, hits: DataFrame) -> DataFrame:
     """Runs and hit rows per UTC day of searched_at and normalised status."""
     run_hits = hits.groupBy("search_id").agg(F.count(F.lit(1)).alias("h"))
-    return (runs.select("search_id", F.to_date("searched_at").alias("day"),
+    return (runs.select("search_id", utc_day("searched_at").alias("day"),
                         status_norm().alias("status"))
             .join(run_hits, "search_id", "left")
             .groupBy("day", "status")
@@ -134,7 +134,7 @@ def lag_seconds(later: Column, earlier: Column) -> Column:
 def capture_lag_report(runs: DataFrame, late_after_s: float = 3600.0) -> DataFrame:
     """Per UTC day of searched_at: runs, late runs, max and mean capture lag."""
     lag = lag_seconds(F.col("captured_at"), F.col("searched_at"))
-    return (runs.select(F.to_date("searched_at").alias("day"), lag.alias("lag"))
+    return (runs.select(utc_day("searched_at").alias("day"), lag.alias("lag"))
             .groupBy("day")
             .agg(F.count(F.lit(1)).alias("runs"),
                  F.count_if(F.col("lag") > late_after_s).alias("late_runs"),
@@ -196,7 +196,7 @@ def price_parse_errors(hits: DataFrame) -> DataFrame:
     return (hits.where(item.isNotNull())
             .select("search_id", "position", item.getField("asin").alias("asin"),
                     F.inline(entries))
-            .where(F.col("p").isNotNull() & ~is_integer_text(F.col("p.amount")))
+            .where(F.col("p").isNotNull() & integer_value(F.col("p.amount")).isNull())
             .select("search_id", "position", "asin", "field",
                     F.col("p.amount").alias("amount")))
 

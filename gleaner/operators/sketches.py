@@ -13,6 +13,8 @@ bounded by the sketch size whatever the data volume or skew.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,13 +38,20 @@ def approx_distinct_with_total(df: DataFrame, group: str, value: str, out: str,
 
 
 def heavy_hitters(df: DataFrame, value: str, share: float, out: str,
-                  tracked: int = TRACKED_ITEMS, k: int = 4000) -> DataFrame:
+                  tracked: int | None = None) -> DataFrame:
     """Values whose estimated count exceeds ``share * N`` (N = non-null values).
 
     Estimates are upper bounds, so every value truly above the threshold is
     returned; a value is returned only if its true count is within the
-    sketch error ``3.5 N / tracked`` of the threshold.
+    sketch error ``3.5 N / tracked`` of the threshold.  Both the list and the
+    tracked items follow from ``share``, so the list is never cut short; a
+    share too small for the sketch raises ValueError.
     """
+    # At most 1 / share values pass it, and 2 / share with the sketch's error.
+    k = math.ceil(2 / share) + 1
+    tracked = tracked or max(TRACKED_ITEMS, 8 * k)
+    if k > 100_000 or tracked > 1_000_000:
+        raise ValueError(f"share {share} is too small for a sketch")
     top = df.where(F.col(value).isNotNull()).agg(F.expr(f"approx_top_k({value}, {k}, {tracked})").alias("top"),
                  F.count(value).alias("n"))
     return (top.select(F.explode("top").alias("t"), "n")

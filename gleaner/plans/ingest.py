@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 from gleaner.operators.products import (REQUIRED_PRODUCT_FIELDS, HostInfo, ingest_products,
                                         runs_of_keywords, shard_filter)
 from gleaner.session import new_run_dir, unique_name
-from gleaner.sinks.tables import replace_table
+from gleaner.sinks.tables import replace_tables
 from gleaner.sources.tables import read_table
 
 
@@ -30,10 +30,10 @@ def run_ingest(spark: SparkSession, root: str, *, shard: int | None, priced: boo
                              read_table(spark, root, "search_runs"),
                              read_table(spark, root, "search_hits"), host, priced)
     failed_required = T.StructType([T.StructField("search_id", T.LongType(), False)])
-    replace_table(spark, result.failed, f"{table}_failed_searches", location_root,
-                  required=failed_required)
-    return replace_table(spark, result.products, table, location_root,
-                         required=required_product_fields())
+    replace_tables(spark, location_root, [
+        (f"{table}_failed_searches", result.failed, failed_required),
+        (table, result.products, required_product_fields())])
+    return spark.table(table)
 
 
 def required_product_fields() -> T.StructType:
@@ -65,8 +65,8 @@ def search_catalog(spark: SparkSession, root: str) -> DataFrame:
         "keyword_id", "search_id", "position", "item")
 
 
-def keyword_shard_scan(spark: SparkSession, root: str, shard: int | None = 0) -> DataFrame:
-    """The keyword rows of one shard, as the ingest reads them."""
+def keyword_shard_scan(spark: SparkSession, root: str, shard: int | None = None) -> DataFrame:
+    """The keyword rows of one shard, as the ingest reads them; without ``shard``, of all."""
     return shard_filter(read_table(spark, root, "search_keywords"), shard)
 
 

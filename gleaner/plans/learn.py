@@ -93,15 +93,12 @@ def keyword_category_fill(spark: SparkSession, root: str) -> DataFrame:
     return fill_keyword_categories(spark, root).predictions
 
 
-def title_clusters(spark: SparkSession, root: str, k: int | None = None) -> DataFrame:
+def title_clusters(spark: SparkSession, root: str, k: int = 64) -> DataFrame:
     """Items grouped into clusters of similar titles, with each cluster's size.
 
-    Without ``k``, the number of clusters follows the number of items
-    (``sqrt(n)``, between 16 and 256), so clusters stay browsable in size.
+    ``k`` is the number of clusters, whatever the number of items.
     """
     docs = _staged(spark, asin_documents(spark, root).drop("tokens"), "title_cluster_docs")
-    if k is None:
-        k = int(min(256, max(16, round(docs.count() ** 0.5))))
     docs = docs.withColumn("tokens", learn.text_words(F.col("text")))
     clustered = learn.cluster_texts(docs, k=k)
     sizes = clustered.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_size"))

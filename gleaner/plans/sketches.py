@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gleaner.functions.text import utc_day
 from gleaner.operators import searches, sketches
 from gleaner.plans.text import all_tokens
 from gleaner.sources.tables import read_table
@@ -16,7 +17,7 @@ def approx_distinct_asins_per_category(spark: SparkSession, root: str) -> DataFr
             .select("search_id", F.col("item.asin").alias("asin")))
     facts = searches.hit_facts(read_table(spark, root, "search_runs"), hits,
                                read_table(spark, root, "search_keywords"))
-    return (facts.groupBy("category", F.to_date("searched_at").alias("day"))
+    return (facts.groupBy("category", utc_day("searched_at").alias("day"))
             .agg(sketches.approx_distinct(F.col("asin")).cast("bigint").alias("est_asins")))
 
 

@@ -52,11 +52,7 @@ def observed_metrics(spark: SparkSession, root: str, output_dir: str | None = No
     """The metrics the word job observes while it writes its counts, as one row."""
     output_dir = output_dir or new_run_dir(spark, "word_counts")
     metrics = run_word_count_job(file_lines(spark, root), output_dir).metrics
-    columns = ["lines", "empty_lines", "words", "word_lengths", "min_len", "max_len",
-               "mean_len", "reported_mean"]
-    schema = ("lines bigint, empty_lines bigint, words bigint, word_lengths bigint, "
-              "min_len bigint, max_len bigint, mean_len double, reported_mean bigint")
-    return spark.createDataFrame([tuple(metrics.get(c) for c in columns)], schema)
+    return spark.createDataFrame([tuple(metrics.get(c) for c in METRIC_COLUMNS)], METRICS_SCHEMA)
 
 
 def word_count_per_file(spark: SparkSession, root: str) -> DataFrame:
@@ -74,6 +70,11 @@ def word_length_histogram(spark: SparkSession, root: str) -> DataFrame:
     return ops.word_length_histogram(all_tokens(spark, root))
 
 
+METRICS_SCHEMA = ("lines bigint, empty_lines bigint, words bigint, word_lengths bigint, "
+                  "min_len bigint, max_len bigint, mean_len double, reported_mean bigint")
+METRIC_COLUMNS = [field.split()[0] for field in METRICS_SCHEMA.split(", ")]
+
+
 @dataclass
 class WordJobResult:
     counts: DataFrame
@@ -85,7 +86,8 @@ def run_word_count_job(lines: DataFrame, output_dir: str) -> WordJobResult:
     """Count words, write ``word: count`` lines, and gather metrics in the same pass.
 
     Line metrics are observed on the lines and word metrics on the tokens as
-    the write runs; they are read only after the write has finished.
+    the write runs; they are read only after the write has finished, and kept
+    as one row beside the counts, in ``<output_dir>_metrics``.
     """
     line_obs, word_obs = Observation("lines"), Observation("words")
     observed_lines = lines.observe(line_obs, *ops.line_metric_columns(F.col("line")))
@@ -100,6 +102,8 @@ def run_word_count_job(lines: DataFrame, output_dir: str) -> WordJobResult:
         # the same figures then come from one aggregation over no rows.
         metrics = ops.text_metrics(lines).first().asDict()
     spark = lines.sparkSession
+    spark.createDataFrame([tuple(metrics.get(c) for c in METRIC_COLUMNS)], METRICS_SCHEMA).write.parquet(
+        f"{output_dir.rstrip('/')}_metrics")
     counts = ops.parse_count_lines(spark.read.option("lineSep", "\n").text(output_dir))
     return WordJobResult(counts, output_dir, metrics)
 

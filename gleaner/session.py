@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC timestamps, adaptive execution with skew
-# handling, and Arrow for the few Python stages.
+# handling, Arrow for the few Python stages, and streaming state on disk.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -15,6 +15,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 

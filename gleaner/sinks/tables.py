@@ -93,6 +93,27 @@ def replace_table(spark: SparkSession, df: DataFrame, name: str, location_root:
     by name and must cover the table's columns.  ``required`` adds a null
     check of required fields.  Returns the table as read back.
     """
+    version = _stage(spark, df, name, location_root, create, required)
+    _swap_in(spark, name, version, create)
+    return spark.table(name)
+
+
+def replace_tables(spark: SparkSession, location_root: str,
+                   tables: list[tuple[str, DataFrame, T.StructType | None]]) -> None:
+    """Replace several tables (name, rows, required fields) together.
+
+    All are staged and checked before the first one is switched, so rows that
+    break a rule leave every table as it was.
+    """
+    versions = [(name, _stage(spark, df, name, location_root, True, required))
+                for name, df, required in tables]
+    for name, version in versions:
+        _swap_in(spark, name, version, create=True)
+
+
+def _stage(spark: SparkSession, df: DataFrame, name: str, location_root: str, create: bool,
+           required: T.StructType | None) -> str:
+    """Write and check a new version of a table without switching to it."""
     if spark.catalog.tableExists(name):
         target = spark.table(name).columns
         missing = [c for c in target if c not in df.columns]
@@ -105,8 +126,7 @@ def replace_table(spark: SparkSession, df: DataFrame, name: str, location_root:
     df.write.parquet(version)
     if required is not None:
         validate_required(spark.read.parquet(version), required)
-    _swap_in(spark, name, version, create)
-    return spark.table(name)
+    return version
 
 
 def create_and_load(spark: SparkSession, df: DataFrame, name: str, schema: T.StructType,

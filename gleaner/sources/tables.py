@@ -111,16 +111,15 @@ def stream_table(spark: SparkSession, root: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read table ``name`` as a stream of newly arriving files.
 
-    Files matching ``<name>.parquet`` or ``<name>-*.parquet`` directly under
-    ``root`` are picked up in arrival order; a checkpoint on the writing side
-    remembers which ones were processed.
+    ``<name>.parquet`` and ``<name>-*.parquet`` under ``root`` can each be a file
+    or a folder of files.  Files are picked up in arrival order; a checkpoint on
+    the writing side remembers which ones were processed.
     """
     ship_package(spark)
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(root)
+    return reader.parquet(f"{root.rstrip('/')}/{name}*.parquet")
 
 
 def spread(df: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gleaner.functions.text import utc_day
 from gleaner.operators import text as text_ops
 from gleaner.operators.products import HostInfo, failed_search_ids, normalize_products
 from gleaner.operators.products import drop_failed_searches, hits_of_runs
@@ -118,7 +119,7 @@ def stream_runs_per_keyword(spark: SparkSession, source_dir: str, paths: StreamP
             .withWatermark("searched_at", lateness))
     counts = (runs.groupBy("keyword_id", F.window("searched_at", "1 day").alias("w"))
               .agg(F.count(F.lit(1)).alias("runs"), F.count_if(is_ok()).alias("ok_runs"))
-              .select("keyword_id", F.to_date(F.col("w.start")).alias("day"), "runs", "ok_runs"))
+              .select("keyword_id", utc_day(F.col("w.start")).alias("day"), "runs", "ok_runs"))
     run_to_changelog(counts, paths.table, paths.checkpoint)
     return current_values(spark, paths.table, RUNS_PER_DAY_SCHEMA, ["keyword_id", "day"])
 

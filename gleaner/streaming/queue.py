@@ -2,10 +2,10 @@
 
 The queue arrives as Parquet files of ``msg_id, enqueued_at, payload``.  A
 streaming query decodes each message, drops redelivered copies (same
-``msg_id``; copies are identical rows, so ``enqueued_at`` matches too), and
-appends valid keyword rows to one table and invalid payloads to a quarantine
-table.  De-duplication state is bounded by an event-time lateness allowance:
-state for a message is dropped once the watermark passes its enqueue time.
+``msg_id``), and appends valid keyword rows to one table and invalid payloads
+to a quarantine table.  Every id is remembered, so no message is dropped for
+being late and none is taken twice; sessions from ``build_session`` keep that
+state on disk.
 The checkpoint makes stopping and restarting lose or repeat nothing, and
 ``availableNow`` stops the query when the queue is empty.
 """
@@ -52,12 +52,11 @@ class DrainPaths:
 
 
 def drain_queue(spark: SparkSession, source_dir: str, paths: DrainPaths,
-                lateness: str = "48 hours", max_files_per_trigger: int | None = None,
+                max_files_per_trigger: int | None = None,
                 source_name: str = "keyword_queue") -> None:
     """Drain every queue file available now; returns when the queue is empty."""
     messages = (stream_table(spark, source_dir, source_name, max_files_per_trigger)
-                .withWatermark("enqueued_at", lateness)
-                .dropDuplicates(["msg_id", "enqueued_at"]))
+                .dropDuplicates(["msg_id"]))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         decoded = decode_messages(batch).persist()
