@@ -62,7 +62,7 @@ RULES = (
 
 _KNOWN = {name: re.compile(pattern) for name, pattern in SENTENCES.items()}
 #: Every known sentence has one of these words.
-_SIGNS = ("licen", "permission", "redistribut", "software", "copyright", "distributed", "received a copy")
+_SIGNS = ("licen", "permission", "redistribut", "software", "copyright", "distributed", "received a copy", "in no event", "endorse")
 #: A sentence ends at its mark and white space, or at an empty line.
 _SENTENCE = re.compile(r"(?:[^.!?;:\n]|[.!?;:](?!\s|$)|\n(?!\s*\n))+")
 _OTHER = re.compile(r"[^a-z0-9]+")

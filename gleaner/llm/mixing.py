@@ -58,15 +58,18 @@ def share_budget(children: DataFrame, parents: list[str], weight: Column) -> Dat
 def leaf_budgets(leaves: DataFrame, levels: tuple[str, ...], weights: dict[str, dict[str, float]],
                  budget: int, epochs: int) -> DataFrame:
     """Add ``given`` to leaves (levels, tokens): what each has of the budget."""
-    leaves = leaves.withColumn("room", F.col("tokens") * epochs)
+    weight_of = {level: F.coalesce(*[F.when(F.col(level) == name, F.lit(float(w)))
+                                     for name, w in weights.get(level, {}).items()], F.lit(1.0)) for level in levels}
+    # What is not wanted has no room, so that its parent's share isn't kept for it.
+    leaves = leaves.withColumn("room", F.when(F.least(F.lit(1.0), *weight_of.values()) > 0, F.col("tokens") * epochs)
+                               .otherwise(0))
     above = leaves.groupBy().agg(F.lit(float(budget)).alias("given"))
     for depth, level in enumerate(levels):
         parents = list(levels[:depth])
-        level_weights = [F.when(F.col(level) == name, F.lit(float(w))) for name, w in weights.get(level, {}).items()]
         nodes = leaves.groupBy(*parents, level).agg(F.sum("room").alias("room"))
         above = above.withColumnRenamed("given", "budget")
         joined = nodes.join(above, parents) if parents else nodes.withColumn("budget", F.lit(float(budget)))
-        above = share_budget(joined, parents or [F.lit(0)], F.coalesce(*level_weights, F.lit(1.0))).select(
+        above = share_budget(joined, parents or [F.lit(0)], weight_of[level]).select(
             *levels[:depth + 1], "given")
     return leaves.join(above, list(levels)).drop("room")
 
