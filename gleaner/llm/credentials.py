@@ -6,7 +6,8 @@ for a secret when a character Markov model of random strings explains it much
 better than one of ordinary identifiers.
 
 Both models are first-order, over case-folded characters.  The ordinary one
-is counted on every word of the corpus outside the patterns' matches; the
+is counted on every word of the corpus outside the patterns' matches, and on
+words that identifiers are made of; the
 random one on those matches and on seeded random strings of common alphabets.
 """
 
@@ -40,7 +41,7 @@ CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=
 #: A candidate is random if its log-likelihood ratio in bits is at least this a character.
 LEAST_BITS = 0.75
 
-_SYMBOLS = "abcdefghijklmnopqrstuvwxyz0123456789+/_=-"
+_SYMBOLS = "abcdefghijklmnopqrstuvwxyz0123456789+/="
 _K = len(_SYMBOLS) + 1  # the last stands for all other characters and for a token's ends
 _CODES = np.full(256, _K - 1, np.uint8)
 for _i, _c in enumerate(_SYMBOLS):
@@ -74,6 +75,21 @@ def random_samples(seed: int = 0, each: int = 500) -> str:
     return " ".join("".join(draw.choices(a, k=40)) for a in alphabets for _ in range(each))
 
 
+#: Labelled examples of ordinary identifiers: words that names in code and in addresses are made of.
+IDENTIFIER_WORDS = """account action address array author backup batch buffer build cache category change channel
+check client code column comment config connection content context control count create current customer data
+date default delete description device directory document domain download element email enable entry error event
+example export factory field file filter first folder format function get group handler header height history host
+http id image index info input insert interface internal item json key language last length level library limit
+link list load local location login manager map max member message method min mode model module monitor name
+network next node note number object offset option order output package page parameter parent parse path pattern
+payment position post previous price print process product profile project property query queue read record
+region register release remove report request resource response result return root row run schema screen script
+search section select send server service session set setting size source sort start state status step stop store
+stream string style system table tag target task template test text time title total tree type update upload url
+user utility valid value variable version video view web width window word write year""".split()
+
+
 def log_ratio(random_counts: np.ndarray, ordinary_counts: np.ndarray) -> np.ndarray:
     """Bits by which each transition speaks for a random string."""
     p = [(c + 1.0) / (c + 1.0).sum(axis=1, keepdims=True) for c in (random_counts, ordinary_counts)]
@@ -108,6 +124,7 @@ def learn(docs: DataFrame) -> np.ndarray:
         counts[row["cell"]] = row["n"]
     counts = counts.reshape(2, _K, _K)
     counts[0] += transitions(random_samples())
+    counts[1] += 200 * transitions(" ".join(IDENTIFIER_WORDS))
     return log_ratio(counts[0], counts[1])
 
 
