@@ -46,6 +46,8 @@ def tables_of(batches: Iterator, rows: int = 500) -> Iterator:
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+    # Workers are used again: what this task needed is free for the next one's kind.
+    pa.default_memory_pool().release_unused()
 
 
 def words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:

@@ -33,7 +33,7 @@ MAX_TOKENS = 2048
 #: Token id put after each document.
 END = 0
 #: Distinct words whose ids a worker remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
 
 
 class TokenIds:
@@ -129,7 +129,7 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, max_tokens: int = MAX_TOK
 
     def encode(batches):
         ids_of = token_ids(tokenizer_json)
-        for batch in tables_of(batches, 4000):
+        for batch in tables_of(batches, 1000):
             rows = [(doc, *p) for doc, ids in zip(batch.column("doc_id").to_pylist(), ids_of(batch.column("text")), strict=True)
                     for p in cut(ids.tobytes() + end, max_tokens)]
             yield pa.RecordBatch.from_arrays(
