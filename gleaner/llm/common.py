@@ -32,6 +32,30 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 
 
+def digest() -> Column:
+    """SHA-256 of a row's text; a null text counts as empty."""
+    return F.unhex(F.sha2(text_or_empty(), 256))
+
+
+def keep_rows(docs: DataFrame, fates: DataFrame) -> DataFrame:
+    """``docs`` without the rows that ``fates`` (doc_id, digest, stays) drops.
+
+    Rows that share id and text have one fate; if they stay, one of them does.
+    Texts stay where they are read: only what changes is sent to them.
+    """
+    changed = (fates.groupBy("doc_id", "digest").agg(F.max("stays").alias("stays"), F.count(F.lit(1)).alias("times"))
+               .where(~F.col("stays") | (F.col("times") > 1)))
+    changed = stage(changed, "rows-to-drop")
+    held = docs.withColumn("__digest", digest())
+    match = lambda f: held["doc_id"].cast("long").eqNullSafe(f["doc_id"]) & (held["__digest"] == f["digest"])
+    kept = held.join(changed, match(changed), "left_anti")
+    repeated = changed.where("stays")
+    if not repeated.isEmpty():
+        again = held.join(repeated, match(repeated), "left_semi").dropDuplicates(["doc_id", "__digest"])
+        kept = kept.unionByName(again)
+    return kept.drop("__digest")
+
+
 def fold_held_out(doc_id: str, remainder: int) -> Column:
     """True for the fifth of the documents whose crc32(id as text) leaves ``remainder``."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 5 == remainder, F.lit(False))

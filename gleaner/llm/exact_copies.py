@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleaner.llm.common import read, stage, text_or_empty
+from gleaner.llm.common import digest, keep_rows, read, stage
 from gleaner.session import ship_package
 
 #: Digests in one shard, and rows looked up against it at once, on average at most.
@@ -134,7 +134,7 @@ def _shard(shards: int) -> Column:
 def digest_rows(docs: DataFrame) -> DataFrame:
     """One slim row per document: row number, doc_id and SHA-256 of its text (null: empty)."""
     return docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
-                       F.unhex(F.sha2(text_or_empty(), 256)).alias("digest"))
+                       digest().alias("digest"))
 
 
 def find_copies(rows: DataFrame, history: DataFrame) -> DataFrame:
@@ -175,20 +175,7 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     """
     rows = stage(digest_rows(docs), "text-digests")
     found = find_copies(rows, rows)
-    kept = F.col("row") == F.col("keep_row")
-    # Texts stay where they are read: only the ids that go are sent to them.
-    fate = (found.groupBy("doc_id", "digest")
-            .agg(F.max(kept).alias("stays"), F.count(F.lit(1)).alias("times"))
-            .where(~F.col("stays") | (F.col("times") > 1)))
-    fate = stage(fate, "copies-to-drop")
-    held = docs.withColumn("__digest", F.unhex(F.sha2(text_or_empty(), 256)))
-    match = lambda f: held["doc_id"].eqNullSafe(f["doc_id"]) & (held["__digest"] == f["digest"])
-    out = held.join(fate, match(fate), "left_anti")
-    repeated = fate.where("stays")
-    if not repeated.isEmpty():
-        again = held.join(repeated, match(repeated), "left_semi").dropDuplicates(["doc_id", "__digest"])
-        out = out.unionByName(again)
-    return out.drop("__digest")
+    return keep_rows(docs, found.select("doc_id", "digest", (F.col("row") == F.col("keep_row")).alias("stays")))
 
 
 def document_copies(spark: SparkSession, root: str) -> DataFrame:

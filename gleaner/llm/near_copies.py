@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gleaner.llm.common import read, stage, tables_of, words
+from gleaner.llm.common import digest, keep_rows, read, stage, tables_of, words
 from gleaner.operators.graph import connected_components
 from gleaner.session import ship_package
 
@@ -92,7 +92,7 @@ def _least(size: Column) -> Column:
                         F.least(size, F.lit(RETAINED)).cast("int"))
 
 
-_SKETCH = "row long, doc_id long, n long, print_a long, print_b long, sketch array<long>"
+_SKETCH = "row long, doc_id long, digest binary, n long, print_a long, print_b long, sketch array<long>"
 
 
 def sketches(docs: DataFrame) -> DataFrame:
@@ -102,14 +102,14 @@ def sketches(docs: DataFrame) -> DataFrame:
             sets = shingle_sets(batch.column("text"))
             prints = np.frombuffer(b"".join(_fingerprint(s) for s in sets), np.int64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
+                [*map(batch.column, ("row", "doc_id", "digest")), pa.array([len(s) for s in sets], pa.int64()),
                  pa.array(prints[:, 0]), pa.array(prints[:, 1]),
                  pa.array([s[:RETAINED] for s in sets], pa.list_(pa.int64()))],
                 [c.split()[0] for c in _SKETCH.split(", ")])
 
     ship_package(docs.sparkSession)
     return docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
-                       "text").mapInArrow(sketch, _SKETCH)
+                       digest().alias("digest"), "text").mapInArrow(sketch, _SKETCH)
 
 
 def _fingerprint(shingles: np.ndarray) -> bytes:
@@ -212,19 +212,13 @@ def _remaining_links(hits: DataFrame, links: DataFrame, texts: DataFrame) -> Dat
     return _confirmed(pairs, texts)
 
 
-def near_copies(docs: DataFrame) -> DataFrame:
-    """One row per document with its component.
-
-    Columns: doc_id, n_shingles, component_id (the smallest doc_id that links
-    reach, its own included), kept (whether that is its own).  Texts without
-    words, null ones too, are linked with nothing.  Rows of equal text are
-    linked, whatever their ids.  An empty table gives an empty result.
-    """
+def _components(docs: DataFrame) -> DataFrame:
+    """Each row's doc_id, digest, set size ``n`` and the number of its component."""
     rows = stage(sketches(docs), "sketches")
     sets = rows.where("n > 0").groupBy("print_a", "print_b").agg(F.min("row").alias("node"))
     sets = stage(sets, "distinct-sets")
     nodes = stage(rows.join(sets.select("node"), F.col("row") == F.col("node"), "left_semi")
-                  .withColumnRenamed("row", "node"), "nodes")
+                  .drop("digest").withColumnRenamed("row", "node"), "nodes")
     values = nodes.select("node", "n", F.explode("sketch").alias("value"))
     shared = values.groupBy("value").agg(F.count(F.lit(1)).alias("df")).where("df > 1").select("value")
     hits = stage(values.join(shared, "value"), "shared-values")
@@ -238,11 +232,22 @@ def near_copies(docs: DataFrame) -> DataFrame:
     links = links.unionByName(stage(_remaining_links(hits, links, texts), "remaining-links"))
     linked = links.select(F.col("u").alias("node")).union(links.select("v")).distinct()
     components = stage(connected_components(linked, links), "components")
-    # Back from sets to documents; a component is named by its smallest doc_id.
-    whole = (rows.select("row", "doc_id", "n", "print_a", "print_b").join(sets, ["print_a", "print_b"], "left")
+    # Back from sets to documents.
+    whole = (rows.select("row", "doc_id", "digest", "n", "print_a", "print_b").join(sets, ["print_a", "print_b"], "left")
              .join(components, "node", "left").withColumn("component", F.coalesce("component", "node", "row"))
-             .select("doc_id", "n", "component"))
-    whole = stage(whole, "document-components")
+             .select("doc_id", "digest", "n", "component"))
+    return stage(whole, "document-components")
+
+
+def near_copies(docs: DataFrame) -> DataFrame:
+    """One row per document with its component.
+
+    Columns: doc_id, n_shingles, component_id (the smallest doc_id that links
+    reach, its own included), kept (whether that is its own).  Texts without
+    words, null ones too, are linked with nothing.  Rows of equal text are
+    linked, whatever their ids.  An empty table gives an empty result.
+    """
+    whole = _components(docs)
     names = stage(whole.groupBy("component").agg(F.min("doc_id").alias("component_id")), "component-names")
     return whole.join(names, "component").select(
         "doc_id", F.col("n").alias("n_shingles"), "component_id",
@@ -250,9 +255,16 @@ def near_copies(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` without those that a component's smallest doc_id stands for."""
-    gone = stage(near_copies(docs).where(~F.col("kept")).select(F.col("doc_id").alias("__gone")).distinct(), "near-copies")
-    return docs.join(gone, F.col("doc_id").cast("long") == F.col("__gone"), "left_anti")
+    """``docs`` with one row for each component: that of the smallest doc_id.
+
+    All columns are returned as they are.  Null ids lose to all others, and
+    of rows that repeat id and text one stays.
+    """
+    whole = _components(docs)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "digest")).alias("first")
+    firsts = stage(whole.groupBy("component").agg(first), "component-firsts")
+    stays = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("digest") == F.col("first.digest"))
+    return keep_rows(docs, whole.join(firsts, "component").select("doc_id", "digest", stays.alias("stays")))
 
 
 def document_near_copies(spark: SparkSession, root: str) -> DataFrame:
