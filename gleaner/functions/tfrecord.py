@@ -31,30 +31,52 @@ def _crc_table() -> np.ndarray:
 _TABLE = _crc_table()
 
 
-def crc32c_many(payloads: list[bytes], chunk: int = 2048) -> np.ndarray:
-    """CRC32C of each payload, computed byte-position by byte-position across rows."""
-    out = np.zeros(len(payloads), dtype=np.uint32)
-    for start in range(0, len(payloads), chunk):
-        part = payloads[start:start + chunk]
-        lengths = np.fromiter((len(p) for p in part), dtype=np.int64, count=len(part))
-        order = np.argsort(lengths, kind="stable")
-        sorted_len = lengths[order]
-        width = int(sorted_len[-1]) if len(part) else 0
-        buf = np.zeros((len(part), max(width, 1)), dtype=np.uint8)
-        for row, idx in enumerate(order):
-            data = part[idx]
-            if data:
-                buf[row, :len(data)] = np.frombuffer(data, dtype=np.uint8)
-        crc = np.full(len(part), 0xFFFFFFFF, dtype=np.uint32)
-        first_active = 0
-        for i in range(width):
-            while first_active < len(part) and sorted_len[first_active] <= i:
-                first_active += 1
-            c = crc[first_active:]
-            crc[first_active:] = _TABLE[(c ^ buf[first_active:, i]) & 0xFF] ^ (c >> 8)
-        result = np.empty(len(part), dtype=np.uint32)
-        result[order] = crc ^ np.uint32(0xFFFFFFFF)
-        out[start:start + len(part)] = result
+#: Bytes of a payload that are checksummed as one row of a table.
+BLOCK = 256
+
+
+def _skip_tables() -> list[list[int]]:
+    """What a checksum becomes after BLOCK zero bytes, for each of its four bytes."""
+    state = (np.arange(256, dtype=np.uint32)[None, :] << (8 * np.arange(4, dtype=np.uint32))[:, None])
+    for _ in range(BLOCK):
+        state = _TABLE[state & 0xFF] ^ (state >> 8)
+    return state.tolist()
+
+
+_SKIP = _skip_tables()
+
+
+def crc32c_many(payloads: list[bytes]) -> np.ndarray:
+    """CRC32C of each payload.
+
+    Payloads are cut into blocks, counted from their ends, and all blocks are
+    checksummed side by side.  A checksum is linear, so a payload's follows
+    from its blocks'.  Time and memory follow the total of bytes.
+    """
+    counts = [-(-max(len(p), 4) // BLOCK) for p in payloads]
+    rows = np.zeros((sum(counts), BLOCK), np.uint8)
+    flat, end = rows.reshape(-1), 0
+    for payload, n in zip(payloads, counts, strict=True):
+        end += n * BLOCK
+        start = end - len(payload)
+        flat[start:end] = np.frombuffer(payload, np.uint8)
+        if len(payload) >= 4:
+            flat[start:start + 4] ^= 0xFF  # the same as starting from all ones
+    crc = np.zeros(len(rows), np.uint32)
+    for column in np.ascontiguousarray(rows.T):
+        crc = _TABLE[(crc ^ column) & 0xFF] ^ (crc >> 8)
+    of_blocks, at, out = crc.tolist(), 0, np.zeros(len(payloads), np.uint32)
+    a, b, c, d = _SKIP
+    for i, (payload, n) in enumerate(zip(payloads, counts, strict=True)):
+        state = 0
+        for block in of_blocks[at:at + n]:
+            state = a[state & 0xFF] ^ b[state >> 8 & 0xFF] ^ c[state >> 16 & 0xFF] ^ d[state >> 24] ^ block
+        at += n
+        if len(payload) < 4:
+            state = 0xFFFFFFFF
+            for byte in payload:
+                state = int(_TABLE[(state ^ byte) & 0xFF]) ^ (state >> 8)
+        out[i] = state ^ 0xFFFFFFFF
     return out
 
 

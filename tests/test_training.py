@@ -82,6 +82,11 @@ def test_record_bytes_match_known_example():
                             "6162630a0e0a056c6162656c12051a030a01010b1523f4")
 
 
+def test_crc_of_payloads_around_block_sizes():
+    payloads = [bytes((7 * i + n) % 256 for i in range(n)) for n in (0, 1, 3, 4, 5, 255, 256, 257, 259, 512, 513, 20_000, 0)]
+    assert tfr.crc32c_many(payloads).tolist() == [_crc32c_bitwise(p) for p in payloads]
+
+
 def test_crc_matches_bitwise_reference():
     samples = [b"", b"a", b"123456789", bytes(range(256)) * 3, b"x" * 1000]
     assert list(tfr.crc32c_many(samples)) == [_crc32c_bitwise(s) for s in samples]
