@@ -8,13 +8,16 @@ links connect.  Nothing is ever compared pair by pair within a group:
 1. Documents of equal sets become one node.
 2. Inverted lists of the retained values tell which nodes share values.  In
    each list one node is the centre: the one that shares most of its own
-   sketch, such as the text that others were copied from.  Every node is
+   sketch, and its least shared value with most nodes, such as the text that
+   others were copied from.  Every node is
    compared with its lists' centres only, so pairs grow with the documents.
    The sketch of two documents' union estimates their similarity; what may
    reach the threshold is compared on full sets.
-3. Nodes whose lists still join different centres' groups are compared
-   exactly.  Two sets that similar share one of their rarest shingles, so
-   only those are listed, and pairs within one group are left out.
+3. A node's pivot is the most linked of the centres it was compared with.  Nodes
+   of one pivot are compared by how they differ from it, unless both are
+   linked with it.  Nodes of different pivots are compared by their shingles.
+   Either way two sets that similar share one of their rarest entries, so
+   only those are listed, and no link is lost.
 
 Step 2 drops a node if too few of its retained values are in any other
 sketch.  A link's documents fail that test with a probability below 1e-6.
@@ -159,25 +162,91 @@ def _may_be_similar(a: Column, b: Column) -> Column:
     return both >= _least(F.size(union))
 
 
-def _centre_links(nodes: DataFrame, hits: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links (u: centre, v) of nodes with the centres of their lists."""
-    centres = hits.groupBy("value").agg(F.max(F.struct("share", (-F.col("node")).alias("m"))).alias("c")).select(
+def _centre_pairs(nodes: DataFrame, hits: DataFrame) -> DataFrame:
+    """Nodes with the centres of their lists (u: centre, v), where sizes and sketches leave room for a link."""
+    centres = hits.groupBy("value").agg(F.max(F.struct("share", "spread", (-F.col("node")).alias("m"))).alias("c")).select(
         "value", (-F.col("c.m")).alias("u"))
     pairs = hits.join(centres, "value").where("u <> node").select("u", F.col("node").alias("v")).distinct()
     side = lambda n: nodes.select(F.col("node").alias(n), F.col("n").alias(f"n_{n}"), F.col("sketch").alias(f"s_{n}"))
-    near = (pairs.join(side("v"), "v").join(side("u"), "u")
+    return (pairs.join(side("v"), "v").join(side("u"), "u")
             .where(_sizes_allow("n_u", "n_v") & _may_be_similar(F.col("s_u"), F.col("s_v"))).select("u", "v"))
-    return _confirmed(near, texts)
+
+
+def _pivots(pairs: DataFrame, links: DataFrame) -> DataFrame:
+    """(node, pivot, linked): of the centres that a node was compared with, the
+    one linked with most nodes, and whether the two are linked."""
+    own = pairs.select("u", F.col("u").alias("v")).distinct()
+    followers = links.groupBy("u").agg(F.count(F.lit(1)).alias("followers"))
+    first = F.max(F.struct("followers", (-F.col("u")).alias("m"))).alias("first")
+    pivots = (pairs.unionByName(own).join(followers, "u", "left").groupBy(F.col("v").alias("node")).agg(first)
+              .select("node", (-F.col("first.m")).alias("pivot")))
+    known = links.select(F.col("v").alias("node"), F.col("u").alias("pivot"), F.lit(True).alias("known"))
+    return (pivots.join(known, ["node", "pivot"], "left")
+            .select("node", "pivot", (F.col("known").isNotNull() | (F.col("node") == F.col("pivot"))).alias("linked")))
 
 
 def _sizes_allow(a: str, b: str) -> Column:
     return F.least(a, b) * SIMILAR[1] >= F.greatest(a, b) * SIMILAR[0]
 
 
-def _remaining_links(hits: DataFrame, links: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links between nodes that no common centre has joined."""
-    groups = links.groupBy(F.col("v").alias("node")).agg(F.min("u").alias("g"))
-    hits = hits.join(groups, "node", "left").withColumn("g", F.coalesce("g", "node"))
+def _by_rarity(lists: DataFrame, size: str, *key: str) -> DataFrame:
+    """Entries (node, ``size``, ``key``) that nodes share, with their place ``at``
+    in the node's own order: those of no other node first, then by count."""
+    often = lists.groupBy(*key).agg(F.count(F.lit(1)).alias("df")).where("df > 1")
+    order, whole = Window.partitionBy("node").orderBy("df", "value"), Window.partitionBy("node")
+    return lists.join(often, list(key)).withColumn(
+        "at", F.col(size) - F.count(F.lit(1)).over(whole) + F.row_number().over(order) - 1)
+
+
+def _links_around_pivots(pivots: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links between nodes of one pivot that aren't both linked with it.
+
+    Two sets differ where their differences from the pivot's set differ.  These
+    are short and mostly a node's own, unlike the shingles that all copies of
+    a text have.  If a node isn't linked with the pivot, the differences of any
+    partner must overlap with its own, so one of their rarest entries is shared.
+    """
+    good, of = SIMILAR
+    both, apart = of + good, of - good  # a link's sets differ in at most apart / both of their summed sizes
+    loose = pivots.where("not linked").select("pivot").distinct()
+
+    def differences(batches):
+        pivot, of_pivot = None, None
+        for batch in tables_of(batches, 200):
+            found, sizes = [], []
+            for i, own in enumerate(shingle_sets(batch.column("text"))):
+                if (p := batch.column("pivot")[i].as_py()) != pivot:
+                    pivot, of_pivot = p, shingle_sets(batch.column("text_pivot").slice(i, 1))[0]
+                found.append(np.setxor1d(own, of_pivot, assume_unique=True))
+                sizes.append((len(own), len(of_pivot), len(found[-1])))
+            n, n_pivot, d = np.array(sizes, np.int64).reshape(-1, 3).T
+            columns = [np.repeat(c, d) for c in (batch.column("node").to_numpy(), batch.column("pivot").to_numpy(), n, n_pivot, d)]
+            linked = np.repeat(batch.column("linked").to_numpy(zero_copy_only=False).astype(bool), d)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*columns, linked, np.concatenate(found))],
+                                             ["node", "pivot", "n", "n_pivot", "d", "linked", "value"])
+
+    lists = stage(pivots.join(loose, "pivot", "left_semi").join(texts, "node")
+                  .join(texts.select(F.col("node").alias("pivot"), F.col("text").alias("text_pivot")), "pivot")
+                  .select("node", "pivot", "linked", "text", "text_pivot")
+                  .mapInArrow(differences, "node long, pivot long, n long, n_pivot long, d long, linked boolean, value long"),
+                  "pivot-differences")
+    left = F.col("d") - F.col("at")
+    with_loose = 2 * both * left > both * F.col("d") + apart * (F.col("n_pivot") - F.col("n"))
+    with_linked = ~F.col("linked") & (good * left >= good * F.col("d") - apart * F.col("n"))
+    rare = stage(_by_rarity(lists, "d", "pivot", "value").where(with_loose | with_linked)
+                 .select("pivot", "value", "node", "linked", "n", "d", "at"), "rare-differences")
+    x = rare.where("not linked").select("pivot", "value", *[F.col(c).alias(f"{c}_x") for c in ("node", "n", "d", "at")])
+    room = F.least(F.col("d_x") - F.col("at_x"), left)
+    pairs = (x.join(rare, ["pivot", "value"]).where(
+        (F.col("linked") | (F.col("node_x") < F.col("node"))) & _sizes_allow("n_x", "n")
+        & (2 * both * room >= both * (F.col("d_x") + F.col("d")) - apart * (F.col("n_x") + F.col("n"))))
+        .select(F.least("node_x", "node").alias("u"), F.greatest("node_x", "node").alias("v")).distinct())
+    return _confirmed(pairs, texts)
+
+
+def _links_across_pivots(hits: DataFrame, pivots: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links between nodes of different pivots; a node without one is its own."""
+    hits = hits.join(pivots.select("node", "pivot"), "node", "left").withColumn("g", F.coalesce("pivot", "node"))
     mixed = hits.groupBy("value").agg(F.min("g").alias("a"), F.max("g").alias("b")).where("a <> b").select("value")
     open_nodes = (hits.join(mixed, "value").groupBy("node", "g", "least").agg(F.count(F.lit(1)).alias("c"))
                   .where("c >= least").select("node", "g"))
@@ -191,14 +260,8 @@ def _remaining_links(hits: DataFrame, links: DataFrame, texts: DataFrame) -> Dat
 
     shingles = stage(open_nodes.join(texts, "node").select("node", "g", "text")
                      .mapInArrow(listed, "node long, g long, n long, value long"), "open-shingles")
-    often = shingles.groupBy("value").agg(F.count(F.lit(1)).alias("df")).where("df > 1")
-    # Each set's shingles by rarity: those of no other set first, then by count.
-    by_rarity = Window.partitionBy("node").orderBy("df", "value")
-    shared = Window.partitionBy("node")
     good, of = SIMILAR
-    rare = (shingles.join(often, "value")
-            .withColumn("at", F.col("n") - F.count(F.lit(1)).over(shared) + F.row_number().over(by_rarity) - 1)
-            .where(F.col("at") <= F.col("n") - F.ceil(F.col("n") * good / of)))
+    rare = _by_rarity(shingles, "n", "value").where(F.col("at") <= F.col("n") - F.ceil(F.col("n") * good / of))
     rare = stage(rare.select("value", "node", "g", "n", "at"), "rare-shingles")
     # In a list that one group dominates, only the others' nodes look for partners.
     main = rare.groupBy("value").agg(F.mode("g").alias("main"), F.min("g").alias("a"), F.max("g").alias("b")).where("a <> b")
@@ -220,16 +283,20 @@ def _components(docs: DataFrame) -> DataFrame:
     nodes = stage(rows.join(sets.select("node"), F.col("row") == F.col("node"), "left_semi")
                   .drop("digest").withColumnRenamed("row", "node"), "nodes")
     values = nodes.select("node", "n", F.explode("sketch").alias("value"))
-    shared = values.groupBy("value").agg(F.count(F.lit(1)).alias("df")).where("df > 1").select("value")
+    shared = values.groupBy("value").agg(F.count(F.lit(1)).alias("df")).where("df > 1")
     hits = stage(values.join(shared, "value"), "shared-values")
-    share = (hits.groupBy("node", "n").agg(F.count(F.lit(1)).alias("c")).withColumn("least", _least(F.col("n")))
+    share = (hits.groupBy("node", "n").agg(F.count(F.lit(1)).alias("c"), F.min("df").alias("spread"))
+             .withColumn("least", _least(F.col("n")))
              .where("c >= least")
-             .select("node", "least", (F.col("c") / F.least("n", F.lit(RETAINED))).alias("share")))
+             .select("node", "least", "spread", (F.col("c") / F.least("n", F.lit(RETAINED))).alias("share")))
     share = stage(share, "candidates")
     hits = stage(hits.select("node", "value").join(share, "node"), "candidate-values")
     texts = stage(_texts(docs, nodes.join(share.select("node"), "node", "left_semi")), "candidate-texts")
-    links = stage(_centre_links(nodes, hits, texts), "centre-links")
-    links = links.unionByName(stage(_remaining_links(hits, links, texts), "remaining-links"))
+    pairs = stage(_centre_pairs(nodes, hits), "centre-pairs")
+    links = stage(_confirmed(pairs, texts), "centre-links")
+    pivots = stage(_pivots(pairs, links), "pivots")
+    links = (links.unionByName(stage(_links_around_pivots(pivots, texts), "links-around-pivots"))
+             .unionByName(stage(_links_across_pivots(hits, pivots, texts), "links-across-pivots")))
     linked = links.select(F.col("u").alias("node")).union(links.select("v")).distinct()
     components = stage(connected_components(linked, links), "components")
     # Back from sets to documents.
