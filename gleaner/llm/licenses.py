@@ -18,29 +18,44 @@ from pyspark.sql import functions as F
 from gleaner.llm.common import read, tables_of
 from gleaner.session import ship_package
 
+_UNDER = r"(?:licensed|released|distributed|available|published) under (?:the |a )?(?:terms (?:and conditions )?of )?(?:the |a )?"
+#: A version as normalised text has it: 2.0 is "2 0"; GNU licences leave out a last 0.
+_VERSION = r"(?:version |v ?)?(\d \d)\b"
+_GNU_VERSION = r"(\d(?: [1-9]\b)?)(?: 0\b)?"
+_GNU = r"(?:gnu )?(lesser |library |affero |l|a)?(?:general public license|gpl)"
+
 #: Known sentences, as patterns on normalised text; a group is a version or variant.
+#: A sentence ends at a colon or semicolon too, so none of them reaches beyond one.
 SENTENCES = {
-    "cc-work": r"(?:this work is |is )?licensed under (?:a |the )?(?:cc|creative commons) (by[a-z ]*?) ?(\d \d)?(?: international| license)*$",
-    "gnu-work": r"licensed under the gnu (lesser |affero )?general public license(?: version (\d)(?: \d)?)?",
-    "mit-name": r"(?:released|licensed|distributed|available) under the mit license",
-    "bsd-name": r"(?:released|licensed|distributed|available) under the (\d clause )?bsd license",
-    "mpl-name": r"subject to the terms of the mozilla public license v(?:ersion)? ?(\d \d)",
-    "apache-name": r"licensed under the apache license(?: version (\d \d))?",
+    "cc-work": _UNDER + r"(?:cc|creative commons) ((?:by|attribution)(?: (?:nc|nd|sa|non ?commercial|no ?derivatives|no ?derivs|share ?alike))*)\b(?: license)?(?: " + _VERSION + ")?",
+    "cc-zero": r"^cc0 (?:1 0 )?universal|has waived all copyright and related or neighboring rights|" + _UNDER + r"(?:cc0|creative commons zero)\b",
+    "gnu-work": r"(?<!a work )" + _UNDER + r"(?:version " + _GNU_VERSION + " of the )?" + _GNU + r"\b(?: ?(?:version |v ?)?" + _GNU_VERSION + ")?",
+    "gnu-short": r"(?<!a work )" + _UNDER + r"(?:gnu )?(l|a)?gpl ?v" + _GNU_VERSION,
+    "gnu-title": r"^gnu (lesser |library |affero )?general public license version " + _GNU_VERSION,
+    "mit-name": _UNDER + r"mit license",
+    "bsd-name": _UNDER + r"(?:new |modified |simplified )?(\d clause )?bsd (\d clause )?license",
+    "mpl-name": r"(?:subject to the terms of the |" + _UNDER + r")mozilla public license(?: " + _VERSION + ")?",
+    "mpl-title": r"^mozilla public license " + _VERSION,
+    "apache-name": r"(?:licenses this file to you under the |" + _UNDER + r")apache license(?: " + _VERSION + ")?",
+    "apache-title": r"^apache license " + _VERSION,
     "apache-comply": r"you may not use this file except in compliance with the license",
     "apache-copy": r"you may obtain a copy of the license at",
     "apache-as-is": r"unless required by applicable law or agreed to in writing software",
     "mit-grant": r"permission is hereby granted free of charge to any person obtaining a copy",
     "mit-notice": r"the above copyright notice and this permission notice shall be included in all copies",
-    "as-is": r"(?:the|this) software is provided (?:by the copyright holders and contributors )?as is",
-    "no-liability": r"in no event shall the (?:authors|copyright holders?|copyright owner)",
-    "isc-grant": r"permission to use copy modify and or distribute this software for any purpose",
+    "as-is": r"(?:the|this) software is provided (?:by .{1,120} )?as is",
+    "no-liability": r"in no event (?:shall|will) (?:the (?:authors?|copyright (?:holders?|owners?))\b|.{1,120} be (?:held )?liable)",
+    "isc-grant": r"permission to use copy modify and (?:or )?distribute this software for any purpose",
     "bsd-grant": r"redistribution and use in source and binary forms with or without modification are permitted",
     "bsd-source": r"redistributions of source code must retain the above copyright notice",
     "bsd-binary": r"redistributions in binary form must reproduce the above copyright notice",
-    "bsd-endorse": r"neither the name of .* may be used to endorse or promote products",
-    "gpl-free": r"is free software you can redistribute it and or modify it under the terms of the gnu (lesser |affero )?general public license",
+    "bsd-endorse": r"name.* may (?:not )?be used to endorse or promote products",
+    "gpl-free": r"you can redistribute it and or modify it under the terms (?:and conditions )?of (?:version " + _GNU_VERSION + " of )?the " + _GNU
+                + r"\b(?: version " + _GNU_VERSION + r"|.* version " + _GNU_VERSION + " of the license)?",
+    "gpl-version": r"^(?:either )?version " + _GNU_VERSION + r" of the license",
     "gpl-hope": r"is distributed in the hope that it will be useful",
     "gpl-copy": r"you should have received a copy of the gnu",
+    "reserved": r"\ball rights reserved\b",
 }
 
 #: Ordered rules: licence, then the sentences it takes.
@@ -49,22 +64,37 @@ RULES = (
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "as-is", "no-liability")),
     ("Apache", ("apache-name", "apache-comply", "apache-copy", "apache-as-is")),
     ("MIT", ("mit-grant", "mit-notice", "as-is", "no-liability")),
+    ("GPL", ("gpl-free", "gpl-version", "gpl-hope", "gpl-copy")),
     ("GPL", ("gpl-free", "gpl-hope", "gpl-copy")),
     ("ISC", ("isc-grant", "as-is", "no-liability")),
+    ("GPL", ("gpl-free", "gpl-version")),
     ("GPL", ("gpl-free",)),
     ("GPL", ("gnu-work",)),
+    ("GPL", ("gnu-short",)),
+    ("GPL", ("gnu-title",)),
     ("Apache", ("apache-name",)),
+    ("Apache", ("apache-title",)),
     ("MIT", ("mit-name",)),
     ("BSD", ("bsd-name",)),
     ("MPL", ("mpl-name",)),
+    ("MPL", ("mpl-title",)),
     ("CC", ("cc-work",)),
+    ("CC0", ("cc-zero",)),
+    ("All rights reserved", ("reserved",)),
 )
 
+#: One spelling for each variant.
+_VARIANTS = {"l": "lesser", "a": "affero", "attribution": "by", "noncommercial": "nc", "noderivatives": "nd", "noderivs": "nd",
+             "sharealike": "sa"}
+
 _KNOWN = {name: re.compile(pattern) for name, pattern in SENTENCES.items()}
 #: Every known sentence has one of these words.
-_SIGNS = ("licen", "permission", "redistribut", "software", "copyright", "distributed", "received a copy", "in no event", "endorse")
-#: A sentence ends at its mark and white space, or at an empty line.
-_SENTENCE = re.compile(r"(?:[^.!?;:\n]|[.!?;:](?!\s|$)|\n(?!\s*\n))+")
+_SIGNS = ("licen", "permission", "redistribut", "software", "copyright", "distributed", "received a copy", "in no event",
+          "endorse", "rights", "released", "available", "published", "cc0")
+#: A sentence ends at its mark and white space, or at an empty line; "v. 2.0" is one version.
+_SENTENCE = re.compile(r"(?:[^.!?;:\n]|[.!?;:](?!\s|$)|(?<=\b[vV])\.(?=[\s#*/]+\d)|\n(?!\s*\n))+")
+#: A tag that names licences by their SPDX identifiers.
+_TAG = re.compile(r"SPDX-License-Identifier:[ \t]*(\(*[\w.+-]+\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[\w.+-]+\)*)*)", re.IGNORECASE)
 _OTHER = re.compile(r"[^a-z0-9]+")
 
 
@@ -73,8 +103,34 @@ def normalised(sentence: str) -> str:
     return _OTHER.sub(" ", sentence.lower()).replace("licence", "license").strip()
 
 
+def spdx_names(expression: str) -> list[str]:
+    """The licences of an SPDX expression, named as the rules name them; exceptions are left out."""
+    names = []
+    for part in re.sub(r"\s+WITH\s+\S+", "", expression.replace("(", " ").replace(")", " "), flags=re.IGNORECASE).split():
+        if part.upper() in ("AND", "OR"):
+            continue
+        if gnu := re.match(r"([AL]?)GPL-(\d(?:\.[1-9])?)", part, re.IGNORECASE):
+            part = " ".join(filter(None, ("GPL", _VARIANTS.get(gnu[1].lower()), gnu[2])))
+        elif cc := re.match(r"CC-(BY[A-Z-]*)-(\d\.\d)", part, re.IGNORECASE):
+            part = f"CC {cc[1].lower().replace('-', ' ')} {cc[2]}"
+        elif part.upper().startswith("CC0"):
+            part = "CC0"
+        else:
+            part = re.sub(r"^(Apache|MPL)-", r"\1 ", part)
+        names.append(part)
+    return names
+
+
+def _variant(groups: tuple) -> str:
+    """A sentence's variant, kind before version."""
+    text = re.sub(r"\b(non|no|share) (?=commercial|deriv|alike)", r"\1", " ".join(g.strip() for g in groups if g))
+    parts = [_VARIANTS.get(w, w) for w in re.sub(r"(\d) (\d)", r"\1.\2", text).split()]
+    versions = [w for w in parts if re.fullmatch(r"\d(\.\d)?", w)]
+    return " ".join(parts if "clause" in parts else [w for w in parts if w not in versions] + versions)
+
+
 def known_sentences(text: str) -> list[tuple[str, str, int, int]]:
-    """(identifier, variant, start, end) of the text's licence sentences, in order."""
+    """(identifier, variant, start, end) of the text's licence sentences, in order, then of its SPDX tags."""
     low = text.lower()
     if not any(sign in low for sign in _SIGNS):
         return []
@@ -85,23 +141,31 @@ def known_sentences(text: str) -> list[tuple[str, str, int, int]]:
             plain = normalised(sentence)
             for name, pattern in _KNOWN.items():
                 if hit := pattern.search(plain):
-                    variant = " ".join(g.strip() for g in hit.groups() if g)
-                    found.append((name, variant, m.start() + len(m[0]) - len(m[0].lstrip()), m.end()))
+                    found.append((name, _variant(hit.groups()), m.start() + len(m[0]) - len(m[0].lstrip()), m.end()))
                     break
-    return found
+    return found + [("spdx", m[1], m.start(), m.end()) for m in _TAG.finditer(text)]
 
 
 def licenses(text: str) -> list[tuple[str, int, int]]:
     """(licence, start, end) of each licence a text states, in code points."""
-    sentences = known_sentences(text)
+    return licenses_of(known_sentences(text))
+
+
+def licenses_of(known: list[tuple[str, str, int, int]]) -> list[tuple[str, int, int]]:
+    """The licences that known sentences and tags state.
+
+    A notice that reserves all rights is listed too, also beside a licence.
+    """
+    sentences = [s for s in known if s[0] != "spdx"]
     names = [s[0] for s in sentences]
-    found, free = [], [True] * len(names)
+    found = [(name, *tag[2:]) for tag in known if tag[0] == "spdx" for name in spdx_names(tag[1])]
+    free = [True] * len(names)
     for licence, rule in RULES:
         for i in range(len(names) - len(rule) + 1):
             if tuple(names[i:i + len(rule)]) == rule and all(free[i:i + len(rule)]):
                 free[i:i + len(rule)] = [False] * len(rule)
-                variant = re.sub(r"(\d) (\d)", r"\1.\2", sentences[i][1])
-                found.append((" ".join(filter(None, (licence, variant))), sentences[i][2], sentences[i + len(rule) - 1][3]))
+                variants = [s[1] for s in sentences[i:i + len(rule)]]
+                found.append((" ".join(filter(None, (licence, *variants))), sentences[i][2], sentences[i + len(rule) - 1][3]))
     return sorted(found, key=lambda f: f[1:])
 
 
@@ -109,18 +173,18 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     """One row per document with the licences it states.
 
     Columns: doc_id, licenses (distinct names, sorted), n_sentences (known
-    licence sentences), spans (``name:start:end`` joined by commas).  Null and
+    licence sentences and tags, also those no rule takes), spans (``name:start:end`` joined by commas).  Null and
     empty texts state none.
     """
     ship_package(docs.sparkSession)
 
     def scan(batches):
         for batch in tables_of(batches):
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            found = [licenses(t) for t in texts]
+            known = [known_sentences(t or "") for t in batch.column("text").to_pylist()]
+            found = [licenses_of(k) for k in known]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([sorted({f[0] for f in fs}) for fs in found], pa.list_(pa.string())),
-                 pa.array([len(known_sentences(t)) if f else 0 for t, f in zip(texts, found, strict=True)], pa.int64()),
+                 pa.array([len(k) for k in known], pa.int64()),
                  pa.array([",".join(f"{n}:{a}:{b}" for n, a, b in fs) for fs in found], pa.string())],
                 ["doc_id", "licenses", "n_sentences", "spans"])
 
