@@ -100,15 +100,16 @@ def _sha1(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
-def warc_record(capture: Capture, key: int | None, refers_to: int | None) -> bytes:
-    """A capture as a WARC record; with ``refers_to``, as a revisit of that key's record."""
+def warc_record(capture: Capture, key: int | None, place: int, refers_to: tuple[int, int] | None) -> bytes:
+    """The capture at a place of an archive as a WARC record; with ``refers_to``
+    (key, place), as a revisit of that record."""
     head, payload = payload_of(capture)
     kind = "revisit" if refers_to is not None else record_type(capture.url)
     block = head if kind == "revisit" else capture.block
     digest = _sha1(payload)
     lines = [
         ("WARC-Type", kind),
-        ("WARC-Record-ID", _record_id(key, digest)),
+        ("WARC-Record-ID", _record_id(key, place, digest)),
         ("WARC-Date", warc_date(capture.date)),
         ("WARC-Target-URI", capture.url),
         ("WARC-IP-Address", capture.ip),
@@ -119,15 +120,15 @@ def warc_record(capture: Capture, key: int | None, refers_to: int | None) -> byt
     if key is not None:
         lines.append(("X-Record-Key", str(key)))
     if kind == "revisit":
-        lines += [("WARC-Profile", REVISIT_PROFILE), ("WARC-Refers-To", _record_id(refers_to, digest)),
-                  ("X-Refers-To-Key", str(refers_to))]
+        lines += [("WARC-Profile", REVISIT_PROFILE), ("WARC-Refers-To", _record_id(*refers_to, digest)),
+                  ("X-Refers-To-Key", str(refers_to[0]))]
     lines += [("Content-Type", _block_type(capture, kind, head)), ("Content-Length", str(len(block)))]
     text = "WARC/1.0\r\n" + "".join(f"{k}: {v}\r\n" for k, v in lines) + "\r\n"
     return text.encode() + block + b"\r\n\r\n"
 
 
-def _record_id(key: int | None, digest: str) -> str:
-    return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{key}/{digest}').urn}>"
+def _record_id(key: int | None, place: int, digest: str) -> str:
+    return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{key}/{place}/{digest}').urn}>"
 
 
 def _block_type(capture: Capture, kind: str, head: bytes) -> str:
@@ -155,26 +156,30 @@ def _captures(archive: bytes | None) -> Iterator[Capture]:
 
 
 def revisits(archives: DataFrame) -> DataFrame:
-    """(key, refers_to) of captures whose payload another key's record holds.
+    """(key, revisits) of archives with captures whose payload another record holds.
 
-    Of equal payloads of ``LEAST_REVISIT_BYTES`` or more, the largest key's is
-    kept.  Rows without a key are neither kept for others nor replaced.
+    ``revisits`` lists place and digest of each such capture, and key and place
+    of the record it refers to.  Of equal payloads of ``LEAST_REVISIT_BYTES`` or
+    more, the one with the largest key is kept, and in its archive the last.
+    Rows without a key are neither kept for others nor replaced.
     """
     def digests(batches):
         for batch in tables_of(batches):
             rows = []
             for key, archive in zip(batch.column("key").to_pylist(), batch.column("archive").to_pylist(), strict=True):
-                for capture in _captures(archive):
+                for place, capture in enumerate(_captures(archive)):
                     payload = payload_of(capture)[1]
-                    rows.append((key, hashlib.sha1(payload).digest(), len(payload)))
+                    rows.append((key, place, hashlib.sha1(payload).digest(), len(payload)))
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(
-                (pa.int64(), pa.binary(), pa.int64()))], ["key", "digest", "length"])
+                (pa.int64(), pa.int64(), pa.binary(), pa.int64()))], ["key", "place", "digest", "length"])
 
-    long = (archives.where("key IS NOT NULL").mapInArrow(digests, "key long, digest binary, length long")
+    long = (archives.where("key IS NOT NULL").mapInArrow(digests, "key long, place long, digest binary, length long")
             .where(F.col("length") >= LEAST_REVISIT_BYTES))
     long = stage(long, "payload-digests")
-    last = long.groupBy("digest").agg(F.max("key").alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    return long.join(last, "digest").where("key <> refers_to").select("key", "refers_to").distinct()
+    last = long.groupBy("digest").agg(F.max(F.struct("key", "place")).alias("kept"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    return (long.join(last, "digest").where("key <> kept.key OR place <> kept.place").groupBy("key")
+            .agg(F.collect_list(F.struct("place", "digest", F.col("kept.key").alias("to_key"),
+                                         F.col("kept.place").alias("to_place"))).alias("revisits")))
 
 
 def write_warc(archives: DataFrame) -> DataFrame:
@@ -194,10 +199,13 @@ def write_warc(archives: DataFrame) -> DataFrame:
         name, written = f"{uuid.uuid4().hex}.warc.gz", 0
         with filesystem.open_output_stream(f"{base}/{name}", compression=None) as out:
             for batch in tables_of(batches):
-                for key, archive, to in zip(*(batch.column(c).to_pylist() for c in ("key", "archive", "refers_to")),
-                                            strict=True):
-                    for capture in _captures(archive):
-                        out.write(gzip.compress(warc_record(capture, key, to), 1))
+                for key, archive, again in zip(*(batch.column(c).to_pylist() for c in ("key", "archive", "revisits")),
+                                               strict=True):
+                    # With the digest, as archives may share a key.
+                    held = {(r["place"], r["digest"]): (r["to_key"], r["to_place"]) for r in again or ()}
+                    for place, capture in enumerate(_captures(archive)):
+                        to = held and held.get((place, hashlib.sha1(payload_of(capture)[1]).digest())) or None
+                        out.write(gzip.compress(warc_record(capture, key, place, to), 1))
                         written += 1
         yield pa.RecordBatch.from_arrays([pa.array([f"{folder}/{name}"]), pa.array([written])], ["path", "records"])
 
