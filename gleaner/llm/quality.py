@@ -5,7 +5,9 @@ features, so that a better document beats a worse one with the probability
 that the logistic function gives to the difference of their strengths.  It
 learns from pairs of a good and a bad labelled document, by logistic loss on
 feature differences.  The cut between good and bad is the quantile of the
-labelled strengths at the share of bad labels.
+labelled strengths at the share of bad labels.  Weights are learned from a
+bounded sample of each label; the cut comes from all labels, as the sample
+doesn't keep their shares.
 
 Features are figures of the whole text: which characters it has, how much it
 repeats itself, how long words and lines are.  Where a text comes from is none.
@@ -28,6 +30,8 @@ FEATURES = ("upper", "digits", "marks", "bars", "breaks", "twice", "fresh", "wor
 #: Labelled documents that training sees at most, of each label, and pairs drawn from them.
 TRAINING_ROWS = 20_000
 TRAINING_PAIRS = 200_000
+#: The cut's rank among the labelled strengths is off by one in so many at most; it is exact for fewer.
+CUT_ACCURACY = 1_000_000
 #: The probability at which a document counts as good.
 CUT = 0.3
 
@@ -78,7 +82,9 @@ def with_features(docs: DataFrame) -> DataFrame:
 
 
 class Ranking:
-    """Strengths learned from labelled feature rows."""
+    """Strengths learned from labelled feature rows; ``cut`` is the least one of a good document."""
+
+    cut = 0.0
 
     def __init__(self, good: np.ndarray, bad: np.ndarray, seed: int = 0, ridge: float = 1e-3):
         both = np.concatenate([good, bad])
@@ -96,32 +102,52 @@ class Ranking:
             if np.abs(step).max() < 1e-6:
                 break
         self.weights = w
-        strengths = np.sort(np.concatenate([a @ w, b @ w]))
-        at = min(max(len(bad), 1), len(strengths) - 1)
-        self.cut = (strengths[at - 1] + strengths[at]) / 2
 
     def _spread(self, x: np.ndarray) -> np.ndarray:
         z = np.clip((x - self.mean) / self.scale, -8, 8)
         return np.concatenate([z, z * z], axis=1)
 
+    def strength(self, x: np.ndarray) -> np.ndarray:
+        return self._spread(x) @ self.weights
+
     def score(self, x: np.ndarray) -> np.ndarray:
         """0 to 1, ``CUT`` at the cut between bad and good."""
-        above = self._spread(x) @ self.weights - self.cut
+        above = self.strength(x) - self.cut
         return 1 / (1 + np.exp(-np.clip(above, -30, 30)) * (1 - CUT) / CUT)
 
 
 def learn(measured: DataFrame, labels: DataFrame) -> Ranking | None:
     """Rank from labelled documents (labels: doc_id, quality); None without both labels.
 
-    At most ``TRAINING_ROWS`` documents of each label are taken, those with the
-    smallest hash.
+    Weights are learned from at most ``TRAINING_ROWS`` documents of each label,
+    those with the smallest hash.
     """
-    known = (labels.where("quality IN (0, 1)").select("doc_id", "quality")
-             .where(~fold_held_out("doc_id", 0)).distinct().join(measured, "doc_id"))
+    known = stage(labels.where("quality IN (0, 1)").select("doc_id", "quality")
+             .where(~fold_held_out("doc_id", 0)).distinct().join(measured, "doc_id"), "labelled-figures")
     sides = [np.array([r["x"] for r in known.where(F.col("quality") == q)
                        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS).select("x").collect()])
              for q in (1, 0)]
-    return Ranking(*sides) if all(map(len, sides)) else None
+    if not all(map(len, sides)):
+        return None
+    ranking = Ranking(*sides)
+    ranking.cut = _cut(known, ranking)
+    return ranking
+
+
+def _figures(batch: pa.RecordBatch) -> np.ndarray:
+    return batch.column("x").flatten().to_numpy(zero_copy_only=False).reshape(-1, len(FEATURES))
+
+
+def _cut(known: DataFrame, ranking: Ranking) -> float:
+    """The strength that as many labelled documents are below as have a bad label."""
+    def strengths(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(ranking.strength(_figures(batch)))], ["strength"])
+
+    n, bad = known.agg(F.count(F.lit(1)), F.count_if(F.col("quality") == 0)).first()
+    at = min(max(bad, 1), n - 1)
+    return sum(known.select("x").mapInArrow(strengths, "strength double").agg(
+        F.percentile_approx("strength", [(at - 0.5) / n, (at + 0.5) / n], CUT_ACCURACY)).first()[0]) / 2
 
 
 def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -136,7 +162,7 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     def rate(batches):
         for batch in batches:
-            x = batch.column("x").flatten().to_numpy(zero_copy_only=False).reshape(-1, len(FEATURES))
+            x = _figures(batch)
             scores = ranking.score(x) if ranking else np.full(len(x), 0.5)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores)], ["doc_id", "score"])
 
