@@ -84,19 +84,25 @@ def stream_queue_arrivals(spark: SparkSession, source_dir: str, paths: StreamPat
     return final.unionByName(open_windows(spark, paths.checkpoint))
 
 
+def has_committed(spark: SparkSession, checkpoint: str) -> bool:
+    """Whether the query of a checkpoint has completed any batch."""
+    commits = spark._jvm.org.apache.hadoop.fs.Path(f"{checkpoint}/commits")
+    files = commits.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.exists(commits) and any(f.getPath().getName().isdigit() for f in files.listStatus(commits))
+
+
 def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """Windows of the arrivals aggregation not yet emitted, with their counts so far."""
-    empty = spark.createDataFrame([], ARRIVALS_SCHEMA)
-    try:
-        operators = spark.read.format("state-metadata").load(checkpoint).collect()
-    except Exception as err:  # no batch has committed state yet
-        if "not exist" not in str(err) and "PATH_NOT_FOUND" not in str(err) \
-                and "STATE" not in str(err).upper():
-            raise
-        return empty
+    """Windows of the arrivals aggregation not yet emitted, with their counts so far.
+
+    There are none before the first completed batch; after it, state that can't
+    be read is an error.
+    """
+    if not has_committed(spark, checkpoint):
+        return spark.createDataFrame([], ARRIVALS_SCHEMA)
+    operators = spark.read.format("state-metadata").load(checkpoint).collect()
     aggregation = [r.operatorId for r in operators if r.operatorName == "stateStoreSave"]
     if not aggregation:
-        return empty
+        raise RuntimeError(f"{checkpoint} has completed batches but no state of the arrivals aggregation")
     state = (spark.read.format("statestore").option("operatorId", aggregation[0])
              .load(checkpoint))
     key = state.schema["key"].dataType.fields[0].name

@@ -68,6 +68,23 @@ def test_restart_resumes_without_loss_or_repeats(spark, data_dir, scratch, table
     assert Counter(rows_of_df(final)) == Counter(rows_of_df(full))
 
 
+def test_open_windows_are_empty_only_before_the_first_batch(spark, data_dir, scratch):
+    source, folder = os.path.join(scratch, "source"), os.path.join(scratch, "out")
+    os.makedirs(source)
+    paths = jobs.StreamPaths.under(folder)
+    assert jobs.open_windows(spark, paths.checkpoint).count() == 0
+    _split(f"{data_dir}/sf0.01", "keyword_queue", source, 1)
+    jobs.stream_queue_arrivals(spark, source, paths)
+    assert jobs.open_windows(spark, paths.checkpoint).count() > 0
+    for folder, _, names in os.walk(os.path.join(paths.checkpoint, "state")):
+        for name in names:
+            if "_metadata" in folder:
+                with open(os.path.join(folder, name), "w") as out:
+                    out.write("unreadable")  # corrupted on purpose for the test
+    with pytest.raises(Exception):
+        jobs.open_windows(spark, paths.checkpoint).count()
+
+
 def test_queue_drain_restart(spark, data_dir, scratch):
     root = f"{data_dir}/sf0.01"
     staging, source = os.path.join(scratch, "staging"), os.path.join(scratch, "source")
