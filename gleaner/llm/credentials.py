@@ -1,9 +1,10 @@
 """Finding secrets in texts: three fixed patterns and a test for random strings.
 
 The patterns find assignments (``password = ...``), access keys and long
-hexadecimal runs.  Beyond them, a long token of letters and digits is taken
-for a secret when a character Markov model of random strings explains it much
-better than one of ordinary identifiers.
+hexadecimal runs.  Beyond them, a token is taken for a secret when a character
+Markov model of random strings explains it much better than one of ordinary
+identifiers.  Short tokens and those without digits, as most words are, need
+more evidence than long ones of letters and digits.
 
 Both models are first-order, over case-folded characters.  The ordinary one
 is counted on every word of the corpus outside the patterns' matches, and on
@@ -35,11 +36,16 @@ _NAMES = ("password", "passwd", "secret", "token", "api")
 
 KINDS = ("assign", "access", "hex", "random")
 
-#: What may be a random string: long, with both letters and digits.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}")
+#: What may be a random string; in fewer characters even those seldom have enough evidence.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{8,}")
+#: Candidates that LEAST_BITS alone decides: long, with both letters and digits.
+LONG_MIXED = re.compile(r"(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}")
 
 #: A candidate is random if its log-likelihood ratio in bits is at least this a character.
 LEAST_BITS = 0.75
+#: Other candidates need so many bits in total besides, not counting what marks between
+#: words (as in paths) add.  Of 18,229 distinct tokens in Python's standard library, 71 reach it.
+LEAST_TOTAL_BITS = 45
 
 _SYMBOLS = "abcdefghijklmnopqrstuvwxyz0123456789+/="
 _K = len(_SYMBOLS) + 1  # the last stands for all other characters and for a token's ends
@@ -130,13 +136,28 @@ def learn(docs: DataFrame) -> np.ndarray:
 
 def random_spans(text: str, ratio: np.ndarray, taken: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     """Spans of random strings that touch none of the ``taken`` ones."""
+    codes = _CODES[np.frombuffer(f" {text} ".encode("latin-1", "replace"), np.uint8)]
+    marks = _SYMBOLS.index("+")  # from here on, symbols are no letters or digits
+    plain = ratio.copy()
+    plain[marks:] = np.minimum(plain[marks:], 0)
+    plain[:, marks:] = np.minimum(plain[:, marks:], 0)
+    spans = np.array([m.span() for m in CANDIDATE.finditer(text)], np.int64).reshape(-1, 2)
+    starts, ends = spans.T
+
+    def bits(table: np.ndarray) -> np.ndarray:
+        """Of each candidate with the character on either side."""
+        total = np.concatenate([[0.0], np.cumsum(table[codes[:-1], codes[1:]])])
+        return total[ends + 1] - total[starts]
+
+    likely = bits(ratio) >= LEAST_BITS * (ends - starts)
+    if not likely.any():
+        return []
     found = []
-    for m in CANDIDATE.finditer(text):
-        if any(start < m.end() and m.start() < end for start, _, end in taken):
+    for (start, end), total in zip(spans[likely].tolist(), bits(plain)[likely], strict=True):
+        if total < LEAST_TOTAL_BITS and not LONG_MIXED.fullmatch(text, start, end):
             continue
-        codes = _CODES[np.frombuffer(f" {m[0]} ".encode("latin-1"), np.uint8)]
-        if ratio[codes[:-1], codes[1:]].sum() >= LEAST_BITS * len(m[0]):
-            found.append((m.start(), 3, m.end()))
+        if not any(a < end and start < b for a, _, b in taken):
+            found.append((start, 3, end))
     return found
 
 
