@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gleaner.operators.products import (REQUIRED_PRODUCT_FIELDS, HostInfo, ingest_products,
                                         runs_of_keywords, shard_filter)
 from gleaner.session import new_run_dir, unique_name
-from gleaner.sinks.tables import replace_tables
-from gleaner.sources.tables import read_table
+from gleaner.sinks.tables import replace_partitions, replace_tables
+from gleaner.sources.tables import read_table, store_bucketed, table_query
 
 
 def run_ingest(spark: SparkSession, root: str, *, shard: int | None, priced: bool = False,
@@ -29,9 +32,40 @@ def run_ingest(spark: SparkSession, root: str, *, shard: int | None, priced: boo
     result = ingest_products(keywords.select("keyword_id"),
                              read_table(spark, root, "search_runs"),
                              read_table(spark, root, "search_hits"), host, priced)
-    failed_required = T.StructType([T.StructField("search_id", T.LongType(), False)])
     replace_tables(spark, location_root, [
-        (f"{table}_failed_searches", result.failed, failed_required),
+        (f"{table}_failed_searches", result.failed, FAILED_REQUIRED),
+        (table, result.products, required_product_fields())])
+    return spark.table(table)
+
+
+FAILED_REQUIRED = T.StructType([T.StructField("search_id", T.LongType(), False)])
+
+
+@dataclass(frozen=True)
+class CatalogSources:
+    """Where an ingest reads: catalog tables by name, and the query for a shard's keywords.
+
+    The query returns ``keyword_id``; ``:shard`` in it is the shard that runs.
+    """
+
+    keywords: str = "SELECT keyword_id FROM search_keywords WHERE index = :shard"
+    runs: str = "search_runs"
+    hits: str = "search_hits"
+
+
+def ingest_shard(spark: SparkSession, shard: int, table: str, location_root: str,
+                 sources: CatalogSources = CatalogSources(), host: HostInfo = HostInfo()) -> DataFrame:
+    """Ingest one keyword shard and replace only that shard's rows of ``table``.
+
+    The table is partitioned by ``shard``, and so is ``<table>_failed_searches``.
+    Both partitions are written and checked before either is switched: a run
+    that fails leaves the products as they were.  Repeating a run changes nothing.
+    """
+    result = ingest_products(table_query(spark, sources.keywords, shard=shard),
+                             table_query(spark, "SELECT * FROM IDENTIFIER(:name)", name=sources.runs),
+                             table_query(spark, "SELECT * FROM IDENTIFIER(:name)", name=sources.hits), host)
+    replace_partitions(spark, location_root, "shard", shard, [
+        (f"{table}_failed_searches", result.failed, FAILED_REQUIRED),
         (table, result.products, required_product_fields())])
     return spark.table(table)
 
@@ -57,6 +91,29 @@ def product_ingest_priced(spark: SparkSession, root: str, **kwargs) -> DataFrame
     return run_ingest(spark, root, shard=None, priced=True, **kwargs)
 
 
+def product_ingest_by_shard(spark: SparkSession, root: str) -> DataFrame:
+    """Products of every keyword shard, ingested one after another into one table.
+
+    The smallest shard runs a second time at the end, as a scheduler's retry would.
+    """
+    folder = new_run_dir(spark, "tables")
+    keywords, runs, hits, table = (unique_name(n) for n in ("keywords", "runs", "hits", "products"))
+    read_table(spark, root, "search_keywords").createTempView(keywords)
+    read_table(spark, root, "search_runs").createTempView(runs)
+    # Every shard's run joins the hits by search_id: stored in buckets, they are shuffled only here.
+    store_bucketed(read_table(spark, root, "search_hits"), hits, "search_id", f"{folder}/hits")
+    sources = CatalogSources(f"SELECT keyword_id FROM {keywords} WHERE index = :shard", runs, hits)
+    shards = sorted(r[0] for r in spark.table(keywords).where("index IS NOT NULL").select("index").distinct().collect())
+    for shard in shards + shards[:1]:
+        ingest_shard(spark, shard, table, folder, sources)
+    if shards:
+        products = spark.table(table)
+    else:
+        none = ingest_products(spark.table(keywords).limit(0), spark.table(runs), spark.table(hits)).products
+        products = none.withColumn("shard", F.lit(None).cast("bigint"))
+    return products.select("shard", *[c for c in products.columns if c != "shard"])
+
+
 def search_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Every captured hit of every known keyword row: keyword_id, search_id, position, item."""
     runs = runs_of_keywords(read_table(spark, root, "search_runs").select("search_id", "keyword_id"),
@@ -90,6 +147,14 @@ SELECT item.asin, item.title, item.detail_page_link, item.l_image,
 FROM my_hits WHERE search_id NOT IN (SELECT search_id FROM failed)
 """
 
+# The ingest of every shard, with the shard of each row.
+PRODUCTS_BY_SHARD_SQL = PRODUCTS_ALL_SHARDS_SQL.replace(
+    "SELECT search_id FROM search_runs\n  WHERE keyword_id IN (SELECT keyword_id FROM search_keywords)",
+    "SELECT search_id, index AS shard FROM search_runs JOIN search_keywords USING (keyword_id)\n"
+    "  WHERE index IS NOT NULL").replace("SELECT * FROM search_hits WHERE search_id IN (SELECT search_id FROM my_runs)",
+                                        "SELECT * FROM search_hits JOIN my_runs USING (search_id)").replace(
+    "SELECT item.asin,", "SELECT shard, item.asin,")
+
 # The one-shard ingest for shard 0.
 PRODUCTS_SHARD0_SQL = PRODUCTS_ALL_SHARDS_SQL.replace(
     "SELECT keyword_id FROM search_keywords)",

@@ -6,6 +6,10 @@ there, and only then points the table at the new folder with
 ``ALTER TABLE ... SET LOCATION``.  Readers see either the old rows or the new
 ones; a failed write or validation leaves the old table untouched.  Old
 version folders are left in place for the operator's retention policy.
+
+A partitioned table has a version folder for each partition, so one partition
+can be replaced while the others stay, and runs on different partitions don't
+get in each other's way.
 """
 
 from __future__ import annotations
@@ -111,11 +115,44 @@ def replace_tables(spark: SparkSession, location_root: str,
         _swap_in(spark, name, version, create=True)
 
 
+def replace_partitions(spark: SparkSession, location_root: str, column: str, value: int | str,
+                       tables: list[tuple[str, DataFrame, T.StructType | None]]) -> None:
+    """Replace the partition ``column = value`` of several tables (name, rows, required fields).
+
+    The rows are those of the partition, without its column.  Rows of other
+    partitions stay as they are.  As with ``replace_tables``, nothing is
+    switched before the rows of all tables are written and checked.  A missing
+    table is created.
+    """
+    versions = [(name, df, _stage(spark, df, name, location_root, True, required, partition=column))
+                for name, df, required in tables]
+    spec = f"PARTITION (`{column}` = {_literal(value)})"
+    for name, df, version in versions:
+        if not spark.catalog.tableExists(name):
+            columns = df.withColumn(column, F.lit(value).cast("bigint" if isinstance(value, int) else "string"))
+            (columns.limit(0).write.format("parquet").partitionBy(column)
+             .option("path", _new_version(location_root, name)).saveAsTable(name))
+        known = spark.sql(f"SHOW PARTITIONS {_quote(name)} {spec}").count()
+        change = f"{spec} SET LOCATION" if known else f"ADD {spec} LOCATION"
+        spark.sql(f"ALTER TABLE {_quote(name)} {change} {_literal(version)}")
+        spark.sql(f"REFRESH TABLE {_quote(name)}")
+
+
+def _literal(value: int | str) -> str:
+    if isinstance(value, int):
+        return str(value)
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _stage(spark: SparkSession, df: DataFrame, name: str, location_root: str, create: bool,
-           required: T.StructType | None) -> str:
-    """Write and check a new version of a table without switching to it."""
+           required: T.StructType | None, partition: str | None = None) -> str:
+    """Write and check a new version of a table, or of one partition, without switching to it."""
     if spark.catalog.tableExists(name):
         target = spark.table(name).columns
+        if partition:
+            if not any(c.name == partition and c.isPartition for c in spark.catalog.listColumns(name)):
+                raise ValidationError(f"table {name} is not partitioned by {partition}")
+            target.remove(partition)
         missing = [c for c in target if c not in df.columns]
         if missing:
             raise ValidationError(f"input lacks columns {missing} of table {name}")

@@ -107,6 +107,29 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
+def table_query(spark: SparkSession, query: str, **parameters) -> DataFrame:
+    """The rows of a caller's query over catalog tables.
+
+    ``:name`` in the query stands for the parameter of that name.  It is bound
+    as a value, never pasted into the text, and reaches the scan as a filter.
+    """
+    ship_package(spark)
+    return spark.sql(query, args=parameters)
+
+
+def store_bucketed(df: DataFrame, name: str, column: str, folder: str, buckets: int | None = None) -> DataFrame:
+    """Store ``df`` as the catalog table ``name``, in buckets by ``column``, and return it.
+
+    Joins and groupings on that column then read each bucket where it is and
+    shuffle only the other side.  Worth it for a large table that several jobs
+    join on one key.  By default there are as many buckets as shuffle partitions.
+    """
+    buckets = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (df.repartition(buckets, column).write.format("parquet").bucketBy(buckets, column).sortBy(column)
+     .option("path", folder).saveAsTable(name))
+    return df.sparkSession.table(name)
+
+
 def stream_table(spark: SparkSession, root: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read table ``name`` as a stream of newly arriving files.
