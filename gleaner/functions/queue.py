@@ -55,3 +55,21 @@ def decode_payload(payload: Column) -> Column:
         typed("keyword", "STRING", "string").alias("keyword"),
         typed("category", "STRING", "string").alias("category"),
         typed("index", "BIGINT", "bigint").alias("index"))
+
+
+def payload_fault(payload: Column) -> Column:
+    """struct<reason, field> of the first thing wrong with a payload, null if nothing is.
+
+    ``reason`` is 'not_json', 'not_object' or 'bad_field'; only the last names
+    a field.  ``keyword_id`` must be an integer.  The others may be missing or
+    null; else ``keyword`` and ``category`` are text and ``index`` an integer.
+    """
+    v = parse_whole_json(payload)
+    kind = lambda name: F.coalesce(_kind(_field(v, name)), F.lit("VOID"))
+    wrong = F.when(kind("keyword_id") != "BIGINT", F.lit("keyword_id"))
+    for name, expected in (("keyword", "STRING"), ("category", "STRING"), ("index", "BIGINT")):
+        wrong = wrong.when(~kind(name).isin(expected, "VOID"), F.lit(name))
+    reason = (F.when(v.isNull(), F.lit("not_json"))
+              .when(~_kind(v).startswith("OBJECT"), F.lit("not_object"))
+              .when(wrong.isNotNull(), F.lit("bad_field")))
+    return F.when(reason.isNotNull(), F.struct(reason.alias("reason"), F.when(reason == "bad_field", wrong).alias("field")))

@@ -12,6 +12,7 @@ from __future__ import annotations
 import struct
 
 import numpy as np
+import pyarrow as pa
 
 # CRC-32C (Castagnoli), reflected polynomial; the lookup table is generated.
 CRC32C_POLY = 0x82F63B78
@@ -112,28 +113,90 @@ def _field(number: int, payload: bytes) -> bytes:
     return _varint(number << 3 | 2) + _varint(len(payload)) + payload
 
 
+def packed_feature(kind: str, packed: bytes) -> bytes:
+    """One ``Feature`` of packed numbers: a float list (2) or an int64 list (3)."""
+    return _field({"float": 2, "int64": 3}[kind], _field(1, packed) if packed else b"")
+
+
 def encode_feature(kind: str, values) -> bytes:
     """One ``Feature``: a bytes list (1), float list (2) or int64 list (3)."""
     if kind == "bytes":
         return _field(1, b"".join(_field(1, bytes(v)) for v in values))
     if kind == "float":
-        packed = struct.pack(f"<{len(values)}f", *values)
-        return _field(2, _field(1, packed) if values else b"")
+        return packed_feature(kind, struct.pack(f"<{len(values)}f", *values))
     if kind == "int64":
-        packed = b"".join(_varint(int(v)) for v in values)
-        return _field(3, _field(1, packed) if values else b"")
+        return packed_feature(kind, b"".join(_varint(int(v)) for v in values))
     raise ValueError(f"unknown feature kind {kind!r}")
 
 
+def _entry(name: str, feature: bytes) -> bytes:
+    return _field(1, _field(1, name.encode("utf-8")) + _field(2, feature))
+
+
 def encode_example(features: dict[str, tuple[str, list]]) -> bytes:
     """A serialised ``Example`` with features in ascending key order."""
-    entries = b"".join(
-        _field(1, _field(1, key.encode("utf-8")) + _field(2, encode_feature(*features[key])))
-        for key in sorted(features))
-    return _field(1, entries)
+    return _field(1, b"".join(_entry(key, encode_feature(*features[key])) for key in sorted(features)))
 
 
 def image_examples(contents: list[bytes], labels: list[int]) -> list[bytes]:
     """Examples holding ``image_raw = [content]`` and ``label = [label]``."""
     return [encode_example({"image_raw": ("bytes", [c]), "label": ("int64", [lab])})
             for c, lab in zip(contents, labels)]
+
+
+def packed_varints(values: np.ndarray) -> tuple[bytes, np.ndarray]:
+    """All 64-bit integers as varints in a row, and where each one ends."""
+    left = values.astype(np.int64).view(np.uint64)
+    sizes = np.ones(len(left), np.int64)
+    for group in range(1, 10):
+        sizes += left >= np.uint64(1 << 7 * group)
+    ends = np.cumsum(sizes)
+    out, starts = np.zeros(int(sizes.sum()), np.uint8), ends - sizes
+    for group in range(10):
+        more = sizes > group
+        left, sizes, starts = left[more], sizes[more], starts[more]
+        if not len(left):
+            break
+        out[starts + group] = (left & np.uint64(0x7F)).astype(np.uint8) | ((sizes > group + 1) * 0x80).astype(np.uint8)
+        left = left >> np.uint64(7)
+    return out.tobytes(), ends
+
+
+def column_features(column: pa.Array) -> list[bytes | None]:
+    """The ``Feature`` of every row of a column, None for a null.
+
+    Numbers are packed for the whole column at once; a row's list is a slice
+    of that.  A scalar is a list of one.
+    """
+    listed = pa.types.is_list(column.type) or pa.types.is_large_list(column.type)
+    kind = column.type.value_type if listed else column.type
+    if listed:
+        offsets = column.offsets.to_numpy()
+        values = column.values.slice(offsets[0], offsets[-1] - offsets[0])
+        offsets = offsets - offsets[0]
+    else:
+        values, offsets = column, np.arange(len(column) + 1)
+    if pa.types.is_string(kind) or pa.types.is_large_string(kind) or pa.types.is_binary(kind) or pa.types.is_large_binary(kind):
+        items = values.cast(pa.large_binary()).to_pylist()
+        rows = (encode_feature("bytes", items[a:b]) if ok else None
+                for a, b, ok in zip(offsets[:-1], offsets[1:], column.is_valid().to_pylist(), strict=True))
+        return list(rows)
+    if pa.types.is_floating(kind):
+        name, data = "float", values.cast(pa.float32(), safe=False).fill_null(0).to_numpy(zero_copy_only=False).astype("<f4").tobytes()
+        bounds = (4 * offsets).tolist()
+    elif pa.types.is_integer(kind) or pa.types.is_boolean(kind):
+        name = "int64"
+        data, ends = packed_varints(values.cast(pa.int64()).fill_null(0).to_numpy(zero_copy_only=False))
+        bounds = np.concatenate([[0], ends])[offsets].tolist()
+    else:
+        raise TypeError(f"no feature holds values of type {column.type}")
+    return [packed_feature(name, data[a:b]) if ok else None
+            for a, b, ok in zip(bounds[:-1], bounds[1:], column.is_valid().to_pylist(), strict=True)]
+
+
+def row_examples(rows: pa.StructArray) -> list[bytes]:
+    """An ``Example`` for each row: a feature per column that isn't null, in ascending name order."""
+    names = sorted(field.name for field in rows.type)
+    columns = [column_features(rows.field(name)) for name in names]
+    return [_field(1, b"".join(_entry(name, feature) for name, feature in zip(names, row, strict=True) if feature is not None))
+            for row in zip(*columns, strict=True)]

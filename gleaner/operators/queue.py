@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleaner.functions.text import utc_day
-from gleaner.functions.queue import decode_payload
+from gleaner.functions.queue import decode_payload, payload_fault
 from gleaner.operators.searches import is_ok, lag_seconds
 
 DRAINED_COLUMNS = ["msg_id", "enqueued_at", "keyword_id", "keyword", "category", "index"]
@@ -33,6 +33,15 @@ def invalid_messages(decoded: DataFrame) -> DataFrame:
             .select("msg_id", "enqueued_at", "payload", F.col("d.reason").alias("reason")))
 
 
+def payload_errors(queue: DataFrame) -> DataFrame:
+    """Messages with anything wrong in their payload, with the first field at fault.
+
+    A message whose ``keyword_id`` is good is drained all the same.
+    """
+    return (queue.select("msg_id", "enqueued_at", "payload", payload_fault(F.col("payload")).alias("fault"))
+            .where("fault IS NOT NULL").select("msg_id", "enqueued_at", "payload", "fault.reason", "fault.field"))
+
+
 def drained_keywords(queue: DataFrame) -> DataFrame:
     """Each valid message once: the batch form of the queue drain."""
     return valid_keywords(decode_messages(queue)).dropDuplicates(["msg_id"])

@@ -9,7 +9,7 @@ a hot key to one row per partition before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gleaner.functions.numbers import integer_value, is_integer_text
@@ -231,3 +231,48 @@ def category_title_terms(keywords: DataFrame, runs: DataFrame, hits: DataFrame,
     top = top_k_per_group(terms, ["category"], [F.col("asins").desc(), F.col("word").asc()],
                           k, salt_key=F.xxhash64("word"))
     return top.select("category", "rank", "word", "asins")
+
+
+def successive_listings(listings: DataFrame) -> DataFrame:
+    """Each listing with ``next_id``, the one that follows it in its series (null for the last).
+
+    A series is a keyword's results on one page, by searched_at and search_id.
+    A hot keyword's series can be long, so it is ordered day by day; the last
+    listing of a day is followed by the first of the next day that has any.
+    """
+    series, order = ["keyword_id", "page"], [F.col("searched_at"), F.col("search_id")]
+    days = listings.withColumn("day", utc_day(F.col("searched_at")))
+    within = Window.partitionBy(*series, "day").orderBy(*order)
+    firsts = days.groupBy(*series, "day").agg(F.min(F.struct("searched_at", "search_id")).alias("first"))
+    following = firsts.select(*series, "day", F.lead("first.search_id").over(Window.partitionBy(*series).orderBy("day")).alias("next_day"))
+    return (days.withColumn("next_id", F.lead("search_id").over(within))
+            .join(following, [*series, "day"])
+            .select(*listings.columns, F.coalesce("next_id", "next_day").alias("next_id")))
+
+
+def rank_changes(runs: DataFrame, hits: DataFrame) -> DataFrame:
+    """Items whose rank differs between two successive listings of a keyword and page.
+
+    A listing is a successful search whose items are all usable; one without
+    hits is an empty listing, which all items have left.  An item's rank is
+    its first position.  Columns: the later listing's search_id, asin,
+    keyword_id, page, searched_at, and old_rank and new_rank, null where the
+    item is absent.
+
+    Every rank counts once as new, in its own listing, and once as old, in the
+    next one, so a single grouping compares both.
+    """
+    listings = (runs.where(is_ok()).select("search_id", "keyword_id", "page", "searched_at")
+                .join(hits.where(bad_item()).select("search_id").distinct(), "search_id", "left_anti"))
+    chain = successive_listings(listings)
+    later = chain.select(F.col("next_id").alias("search_id")).where("search_id IS NOT NULL")
+    ranks = (hits.select("search_id", F.col("item.asin").alias("asin"), "position").where("asin IS NOT NULL")
+             .groupBy("search_id", "asin").agg(F.min("position").alias("rank"))
+             .join(chain.select("search_id", "next_id"), "search_id"))
+    roles = F.array(F.struct(F.col("search_id").alias("at"), F.lit(None).cast("int").alias("old"), F.col("rank").alias("new")),
+                    F.struct(F.col("next_id").alias("at"), F.col("rank").alias("old"), F.lit(None).cast("int").alias("new")))
+    return (ranks.select("asin", F.explode(roles).alias("r")).groupBy(F.col("r.at").alias("search_id"), "asin")
+            .agg(F.max("r.old").alias("old_rank"), F.max("r.new").alias("new_rank"))
+            .where(~F.col("old_rank").eqNullSafe(F.col("new_rank")))
+            .join(later, "search_id", "left_semi").join(listings, "search_id")
+            .select("search_id", "asin", "keyword_id", "page", "searched_at", "old_rank", "new_rank"))

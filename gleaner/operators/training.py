@@ -8,12 +8,13 @@ missing/unlisted checks, so the bytes are read once, for the export itself.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gleaner.functions.numbers import integer_value
-from gleaner.functions.tfrecord import frame_records, image_examples
+from gleaner.functions.tfrecord import frame_records, image_examples, row_examples
 
 IMAGE_DIR = "data/images/"
 
@@ -86,3 +87,70 @@ def export_rows(labelled: DataFrame) -> DataFrame:
                            F.octet_length("content").cast("bigint").alias("content_length"),
                            F.md5("content").alias("content_md5"))
 
+
+def entries_with_files(lines: DataFrame, listing: DataFrame) -> DataFrame:
+    """Every manifest line with the file it names and, where it is unusable, the ``reason``.
+
+    ``listing`` has a row per file of the image folder: ``path`` in it and ``length``.
+    """
+    reason = (F.when(~F.col("has_comma"), F.lit("no_label")).when(F.col("label").isNull(), F.lit("bad_label"))
+              .when(F.col("length").isNull(), F.lit("missing_file")))
+    return (_split(lines).join(listing.select(F.col("path").alias("filename"), "length"), "filename", "left")
+            .select("source", "line", "filename", "label", "length", reason.alias("reason")))
+
+
+def due_exports(lines: DataFrame, files: DataFrame, exported: DataFrame, delivery: str) -> DataFrame:
+    """The lines to export after a delivery, each with the version of its file.
+
+    ``lines`` (source, line_no, filename, label) and ``files`` (path, source,
+    modified_at) hold all that came up to this delivery, ``exported`` all
+    earlier exports (source, line_no, modified_at, at).  A line is due if its
+    file is there and the line was never exported, or last with another
+    ``modified_at``.  Only lines and files of this delivery can make that so,
+    so the rest is left out before anything is compared.
+    """
+    files = files.where(F.col("source") <= delivery)
+    arrived = files.where(F.col("source") == delivery).select("path", F.lit(True).alias("arrived")).distinct()
+    touched = (with_blob_path(lines.where(F.col("source") <= delivery)).join(arrived, "path", "left")
+               .where(F.col("arrived") | (F.col("source") == delivery)).drop("arrived"))
+    current = (files.join(touched.select("path"), "path", "left_semi").groupBy("path")
+               .agg(F.max(F.struct(F.col("source").alias("file_source"), "modified_at")).alias("file")))
+    last = (exported.join(touched.select("source", "line_no"), ["source", "line_no"], "left_semi")
+            .groupBy("source", "line_no").agg(F.max(F.struct("at", F.col("modified_at").alias("before"))).alias("last")))
+    return (touched.join(current, "path").join(last, ["source", "line_no"], "left")
+            .where(F.col("last").isNull() | ~F.col("file.modified_at").eqNullSafe(F.col("last.before")))
+            .select("source", "line_no", "filename", "label", "path", "file.file_source", "file.modified_at"))
+
+
+@F.arrow_udf(T.BinaryType())
+def framed_row(rows: pa.Array) -> pa.Array:
+    """The framed Example of each row of a struct column, a feature per field."""
+    return pa.array(frame_records(row_examples(rows)), pa.binary())
+
+
+def null_inside_list(df: DataFrame) -> Column:
+    """Whether any list of a row holds a null, for which records have no value."""
+    found = F.lit(False)
+    for field in df.schema:
+        if isinstance(field.dataType, T.ArrayType):
+            found = found | F.coalesce(F.exists(F.col(f"`{field.name}`"), lambda x: x.isNull()), F.lit(False))
+    return found
+
+
+_VALUES = (T.StringType, T.BinaryType, T.BooleanType, T.ByteType, T.ShortType, T.IntegerType, T.LongType,
+           T.FloatType, T.DoubleType)
+
+
+def row_records(df: DataFrame) -> DataFrame:
+    """``df`` with ``record``: the framed Example of each row, with all columns as features.
+
+    Text and binary become a bytes list, whole numbers and booleans an int64
+    list, floating-point numbers a 32-bit float list; a null is left out.
+    Columns of other types are an error: cast or drop them first.  Rows with a
+    null inside a list must have been set aside (see ``null_inside_list``).
+    """
+    for field in df.schema:
+        kind = field.dataType.elementType if isinstance(field.dataType, T.ArrayType) else field.dataType
+        if not isinstance(kind, _VALUES):
+            raise TypeError(f"column {field.name}: no feature holds {field.dataType.simpleString()}")
+    return df.withColumn("record", framed_row(F.struct(*[F.col(f"`{c}`") for c in df.columns])))

@@ -8,7 +8,7 @@ from gleaner.operators import queue as ops
 from gleaner.plans.ingest import run_ingest
 from gleaner.session import new_run_dir
 from gleaner.sources.tables import read_table
-from gleaner.streaming.queue import DrainPaths, drain_queue, drained_table
+from gleaner.streaming.queue import DrainPaths, drain_queue, drained_table, errors_table
 
 
 def keyword_queue_drain(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
@@ -18,6 +18,13 @@ def keyword_queue_drain(spark: SparkSession, root: str, folder: str | None = Non
     return drained_table(spark, paths)
 
 
+def keyword_queue_drain_dlq(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Drain the queue and return its error table: faulty payloads and their first failing field."""
+    paths = DrainPaths.under(folder or new_run_dir(spark, "queue_drain"), errors=True)
+    drain_queue(spark, root, paths)
+    return errors_table(spark, paths)
+
+
 def product_ingest_from_queue(spark: SparkSession, root: str, **kwargs) -> DataFrame:
     """Drain the queue first, then ingest the captured results of exactly those keywords."""
     paths = DrainPaths.under(new_run_dir(spark, "queue_drain"))
@@ -77,6 +84,18 @@ SELECT DISTINCT msg_id, enqueued_at, payload,
 FROM ({_TYPED}) WHERE kid_t IS DISTINCT FROM 'BIGINT'
 """
 
+QUEUE_ERRORS_SQL = f"""
+WITH e AS (SELECT *, CASE WHEN t IS NULL THEN 'not_json' WHEN t <> 'OBJECT' THEN 'not_object' END AS why,
+    CASE WHEN t <> 'OBJECT' OR t IS NULL THEN NULL
+         WHEN kid_t IS DISTINCT FROM 'BIGINT' THEN 'keyword_id'
+         WHEN coalesce(kw_t, 'NULL') NOT IN ('NULL', 'VARCHAR') THEN 'keyword'
+         WHEN coalesce(cat_t, 'NULL') NOT IN ('NULL', 'VARCHAR') THEN 'category'
+         WHEN coalesce(json_type(payload, '$.index'), 'NULL') <> 'NULL' AND idx_t IS DISTINCT FROM 'BIGINT' THEN 'index'
+    END AS field FROM ({_TYPED}))
+SELECT DISTINCT msg_id, enqueued_at, payload, coalesce(why, 'bad_field'), field
+FROM e WHERE why IS NOT NULL OR field IS NOT NULL
+"""
+
 QUEUE_REDELIVERIES_SQL = """
 SELECT msg_id, count(*) FROM keyword_queue GROUP BY msg_id HAVING count(*) >= 2
 """

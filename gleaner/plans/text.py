@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gleaner.operators import text as ops
 from gleaner.session import new_run_dir
 from gleaner.sources.tables import read_table, spread
-from gleaner.sources.text import lines_of_bodies
+from gleaner.sources.text import lines_of_bodies, lines_with_source
 from gleaner.sinks.text import write_lines
 
 
@@ -93,11 +93,11 @@ def run_word_count_job(lines: DataFrame, output_dir: str) -> WordJobResult:
     observed_lines = lines.observe(line_obs, *ops.line_metric_columns(F.col("line")))
     token_rows = ops.tokens(observed_lines).observe(word_obs, *ops.word_metric_columns())
     write_lines(ops.format_counts(ops.word_count(token_rows)), output_dir)
-    try:
+    if lines.rdd.getNumPartitions():
         metrics = {**line_obs.get, **word_obs.get}
         mean = metrics.get("mean_len")
         metrics["reported_mean"] = None if mean is None else int(mean)
-    except Exception:
+    else:
         # An input without partitions runs no task, so nothing was observed;
         # the same figures then come from one aggregation over no rows.
         metrics = ops.text_metrics(lines).first().asDict()
@@ -114,6 +114,22 @@ def word_count_job(spark: SparkSession, root: str, output_dir: str | None = None
     return run_word_count_job(file_lines(spark, root), output_dir).counts
 
 
+def count_words_in_files(spark: SparkSession, path: str, output_dir: str) -> DataFrame:
+    """Count the words of the text files at ``path`` (a file, folder or glob).
+
+    Returns word, count and ``files``, the number of files that use the word,
+    and writes a line ``word: count`` for each to ``output_dir``.  Words are
+    counted for each file first, so a frequent word costs a row per file.
+    """
+    per_file = ops.word_count(ops.tokens(lines_with_source(spark, path), keep=("source",)), keys=("source",))
+    counts = per_file.groupBy("word").agg(F.sum("count").alias("count"), F.count(F.lit(1)).alias("files"))
+    table = new_run_dir(spark, "words_of_files")
+    counts.write.parquet(table)
+    counts = spark.read.parquet(table)
+    write_lines(ops.format_counts(counts), output_dir)
+    return counts
+
+
 def document_lines(spark: SparkSession, root: str) -> DataFrame:
     """Lines of the shared documents: text split at LF, one trailing CR removed."""
     docs = read_table(spark, root, "documents").where(F.col("text").isNotNull())

@@ -20,6 +20,10 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
 }
 
+# Settings that results depend on, set in every session that reads tables.
+# JSON objects may repeat a name; without this they count as broken text.
+NEEDED_CONF = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 
 def build_session(master: str | None = None, app_name: str = "gleaner",
                   conf: dict[str, str] | None = None) -> SparkSession:
@@ -27,7 +31,7 @@ def build_session(master: str | None = None, app_name: str = "gleaner",
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
+    for key, value in {**DEFAULT_CONF, **NEEDED_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
@@ -74,6 +78,14 @@ def cut_lineage(df):
     return cut
 
 
+def prepare(spark: SparkSession) -> None:
+    """Ready any session for the jobs, also one that ``build_session`` didn't make."""
+    for key, value in NEEDED_CONF.items():
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
+    ship_package(spark)
+
+
 _SHIPPED: set[str] = set()
 
 

@@ -1,72 +1,98 @@
-"""Image files on storage as ``path, length, content`` rows.
+"""Files on storage as rows: what a folder holds, and the files' contents.
 
-Two ways in:
-
-* ``read_blob_folder`` lists a folder with Spark's ``binaryFile`` source.
-  Spark plans no read for zero-length files and skips names starting with
-  ``_`` or ``.``, so such files are absent from the result.
-* ``fetch_listed_files`` reads exactly the files a manifest names, inside
-  Arrow-batched tasks through ``pyarrow.fs``; empty files are kept and a file
-  that does not exist gives no row.  Paths are de-duplicated first, so a file
-  listed twice is read once.
+``list_files`` lists a folder of any depth, several subfolders at a time.
+Unlike Spark's own file sources it leaves out no file: empty ones and names
+that start with ``_`` or ``.`` are listed too.  Listings are slim, so they are
+joined and filtered first; ``with_contents`` then reads the files still needed,
+in the task that uses them.  Storage access goes through ``pyarrow.fs``.
 """
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+
+from gleaner.session import ship_package
+
+#: Bytes of file contents that a task holds before it passes them on.
+BATCH_BYTES = 64 << 20
+#: Subfolders to find before the listing is shared out, and listed files in one task.
+FOLDERS, FILES = 64, 20_000
+
 
-BLOB_SCHEMA = T.StructType([
-    T.StructField("path", T.StringType()),
-    T.StructField("length", T.LongType()),
-    T.StructField("content", T.BinaryType()),
-])
+class FolderReader(DataSourceReader):
+    def __init__(self, folder: str):
+        self.folder = folder
 
+    def _selected(self, path: str, recursive: bool) -> list:
+        from pyarrow import fs
+        filesystem, base = fs.FileSystem.from_uri(self.folder)
+        selector = fs.FileSelector(f"{base}/{path}".rstrip("/"), recursive=recursive)
+        return [(info.path[len(base.rstrip("/")) + 1:], info) for info in filesystem.get_file_info(selector)]
+
+    def partitions(self):
+        """Folders near the top are listed here, until there are enough for the tasks to list the rest."""
+        from pyarrow import fs
+        folders, files = [""], []
+        while folders and len(folders) < FOLDERS:
+            found = [entry for folder in folders for entry in self._selected(folder, recursive=False)]
+            folders = [path for path, info in found if info.type == fs.FileType.Directory]
+            files += [(path, info.size, info.mtime) for path, info in found if info.type == fs.FileType.File]
+        return ([InputPartition(("folder", path)) for path in folders]
+                + [InputPartition(("files", files[i:i + FILES])) for i in range(0, max(len(files), 1), FILES)])
 
-def _qualified(folder: str) -> str:
-    folder = folder.rstrip("/")
-    if "://" in folder or folder.startswith("file:"):
-        return folder
-    return "file:" + os.path.abspath(folder)
+    def read(self, partition):
+        from pyarrow import fs
+        kind, what = partition.value
+        if kind == "folder":
+            what = [(path, info.size, info.mtime) for path, info in self._selected(what, recursive=True)
+                    if info.type == fs.FileType.File]
+        yield from what
 
 
-def read_blob_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Files under ``folder`` (recursively), with paths relative to it."""
-    prefix = _qualified(folder) + "/"
-    raw = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    relative = F.when(F.col("path").startswith(prefix),
-                      F.substring("path", len(prefix) + 1, 1 << 30))
-    return raw.select(relative.alias("path"), "length", "content")
+class FolderDataSource(DataSource):
+    @classmethod
+    def name(cls):
+        return "folder_listing"
 
+    def schema(self):
+        return "path string, length bigint, modified_at timestamp"
+
+    def reader(self, schema):
+        return FolderReader(self.options["path"])
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """path (relative to ``folder``), length and modified_at of every file in it, at any depth."""
+    ship_package(spark)
+    spark.dataSource.register(FolderDataSource)
+    return spark.read.format("folder_listing").load(folder)
+
+
+def with_contents(files: DataFrame, folder: str) -> DataFrame:
+    """``files`` with the ``content`` of the file that each row's ``path`` names.
+
+    A file that is gone since it was listed is an error.  A path on two rows is
+    read twice.
+    """
+    names = files.columns
 
-def _fetcher(folder: str):
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyarrow import fs
         filesystem, base = fs.FileSystem.from_uri(folder)
         for batch in batches:
-            paths, lengths, contents = [], [], []
-            for rel in batch.column("path").to_pylist():
-                if rel is None:
-                    continue
-                try:
-                    with filesystem.open_input_file(f"{base}/{rel}") as handle:
-                        data = handle.read()
-                except (FileNotFoundError, IsADirectoryError):
-                    continue
-                paths.append(rel)
-                lengths.append(len(data))
-                contents.append(data)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(paths, pa.string()), pa.array(lengths, pa.int64()),
-                 pa.array(contents, pa.binary())], names=["path", "length", "content"])
-    return fetch
-
-
-def fetch_listed_files(paths: DataFrame, folder: str) -> DataFrame:
-    """Contents of the distinct relative ``path`` values that exist under ``folder``."""
-    return paths.select("path").distinct().mapInArrow(_fetcher(folder), BLOB_SCHEMA)
+            start, contents, held = 0, [], 0
+            for i, path in enumerate(batch.column("path").to_pylist(), 1):
+                with filesystem.open_input_file(f"{base}/{path}") as handle:
+                    contents.append(handle.read())
+                held += len(contents[-1])
+                if held >= BATCH_BYTES or i == batch.num_rows:
+                    part = batch.slice(start, i - start)
+                    yield pa.RecordBatch.from_arrays([*part.columns, pa.array(contents, pa.binary())], [*names, "content"])
+                    start, contents, held = i, [], 0
+
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in files.schema)
+    return files.mapInArrow(fetch, f"{fields}, content binary")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from gleaner.session import ship_package
+from gleaner.session import prepare
 
 PRICE = T.StructType([
     T.StructField("amount", T.StringType()),
@@ -78,6 +78,13 @@ SCHEMAS = {
         T.StructField("length", T.LongType()),
         T.StructField("content", T.BinaryType()),
     ]),
+    "image_deliveries": T.StructType([
+        T.StructField("source", T.StringType()),
+        T.StructField("path", T.StringType()),
+        T.StructField("modified_at", T.TimestampType()),
+        T.StructField("length", T.LongType()),
+        T.StructField("content", T.BinaryType()),
+    ]),
     "text_files": T.StructType([
         T.StructField("path", T.StringType()),
         T.StructField("modified_at", T.TimestampType()),
@@ -97,10 +104,10 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` under ``root``, with its declared schema if known.
 
-    Also makes sure the executors can import this package (see
-    ``session.ship_package``), since several jobs run Python stages.
+    Also readies the session (see ``session.prepare``), as several jobs run
+    Python stages and depend on its settings.
     """
-    ship_package(spark)
+    prepare(spark)
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
@@ -113,7 +120,7 @@ def table_query(spark: SparkSession, query: str, **parameters) -> DataFrame:
     ``:name`` in the query stands for the parameter of that name.  It is bound
     as a value, never pasted into the text, and reaches the scan as a filter.
     """
-    ship_package(spark)
+    prepare(spark)
     return spark.sql(query, args=parameters)
 
 
@@ -138,7 +145,7 @@ def stream_table(spark: SparkSession, root: str, name: str,
     or a folder of files.  Files are picked up in arrival order; a checkpoint on
     the writing side remembers which ones were processed.
     """
-    ship_package(spark)
+    prepare(spark)
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

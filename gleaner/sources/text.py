@@ -27,3 +27,9 @@ def text_scan(spark: SparkSession, path: str) -> DataFrame:
     """
     raw = spark.read.option("lineSep", "\n").text(path)
     return raw.select(F.regexp_replace("value", "\r\\z", "").alias("line"))
+
+
+def lines_with_source(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of ``text_scan`` with ``source``, the file that each comes from; subfolders are read too."""
+    raw = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
+    return raw.select(F.col("_metadata.file_path").alias("source"), F.regexp_replace("value", "\r\\z", "").alias("line"))

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from gleaner.operators.queue import decode_messages, invalid_messages, valid_keywords
+from gleaner.operators.queue import decode_messages, invalid_messages, payload_errors, valid_keywords
 from gleaner.sources.tables import stream_table
 from gleaner.streaming.batches import read_batches, write_batch
 
@@ -37,18 +37,25 @@ QUARANTINE_SCHEMA = T.StructType([
     T.StructField("reason", T.StringType()),
 ])
 
+ERRORS_SCHEMA = T.StructType([*QUARANTINE_SCHEMA.fields, T.StructField("field", T.StringType())])
+
 
 @dataclass(frozen=True)
 class DrainPaths:
-    """Where a drain keeps its output tables and its checkpoint."""
+    """Where a drain keeps its output tables and its checkpoint.
+
+    ``errors`` is optional: a table of every faulty payload, also of those
+    that are drained, with the first field at fault.
+    """
 
     table: str
     quarantine: str
     checkpoint: str
+    errors: str | None = None
 
     @classmethod
-    def under(cls, folder: str) -> "DrainPaths":
-        return cls(f"{folder}/keywords", f"{folder}/quarantine", f"{folder}/_checkpoint")
+    def under(cls, folder: str, errors: bool = False) -> "DrainPaths":
+        return cls(f"{folder}/keywords", f"{folder}/quarantine", f"{folder}/_checkpoint", f"{folder}/errors" if errors else None)
 
 
 def drain_queue(spark: SparkSession, source_dir: str, paths: DrainPaths,
@@ -63,6 +70,8 @@ def drain_queue(spark: SparkSession, source_dir: str, paths: DrainPaths,
         try:
             write_batch(valid_keywords(decoded), paths.table, batch_id)
             write_batch(invalid_messages(decoded), paths.quarantine, batch_id)
+            if paths.errors:
+                write_batch(payload_errors(decoded), paths.errors, batch_id)
         finally:
             decoded.unpersist()
 
@@ -78,3 +87,7 @@ def drained_table(spark: SparkSession, paths: DrainPaths) -> DataFrame:
 
 def quarantine_table(spark: SparkSession, paths: DrainPaths) -> DataFrame:
     return read_batches(spark, paths.quarantine, QUARANTINE_SCHEMA)
+
+
+def errors_table(spark: SparkSession, paths: DrainPaths) -> DataFrame:
+    return read_batches(spark, paths.errors, ERRORS_SCHEMA)

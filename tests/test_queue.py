@@ -67,3 +67,44 @@ def test_drain_quarantine_matches_report(spark, sf001, scratch):
     got = Counter(rows_of_df(quarantine_table(spark, paths).select("msg_id", "payload", "reason")))
     want = Counter(rows_of_df(queue.queue_payload_quarantine(spark, sf001).select("msg_id", "payload", "reason")))
     assert got == want
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_error_table_matches_sql(spark, data_dir, tables):
+    root = f"{data_dir}/{tables}"
+    assert_same_rows(queue.keyword_queue_drain_dlq(spark, root), root, queue.QUEUE_ERRORS_SQL)
+
+
+# Made-up payloads and the first thing wrong with each.
+FAULTS = {
+    '{"keyword_id":1}': None, '{"keyword_id":1,"keyword":null,"category":null,"index":null,"more":[]}': None,
+    '{"keyword_id":1,"x":1,"x":2}': None, '{"keyword_id":-9223372036854775808,"index":9223372036854775807}': None,
+    "": ("not_json", None), "{": ("not_json", None), "{'keyword_id':1}": ("not_json", None), '{"keyword_id":01}': ("not_json", None),
+    "null": ("not_object", None), "[]": ("not_object", None), ' "a" ': ("not_object", None), "NaN": ("not_json", None),
+    "{}": ("bad_field", "keyword_id"), '{"keyword_id":null,"index":"x"}': ("bad_field", "keyword_id"),
+    '{"keyword_id":1.0}': ("bad_field", "keyword_id"), '{"keyword_id":1e0}': ("bad_field", "keyword_id"),
+    '{"keyword_id":9223372036854775808}': ("bad_field", "keyword_id"), '{"Keyword_id":1}': ("bad_field", "keyword_id"),
+    '{"keyword_id":1,"category":{},"keyword":5}': ("bad_field", "keyword"), '{"keyword_id":1,"category":true}': ("bad_field", "category"),
+    '{"keyword_id":1,"index":"2"}': ("bad_field", "index"), '{"keyword_id":1,"index":2.5}': ("bad_field", "index"),
+}
+
+
+def test_first_fault_of_each_payload(spark):
+    from gleaner.functions.queue import payload_fault
+    from pyspark.sql import functions as F
+    df = spark.createDataFrame([(p,) for p in FAULTS], "payload string")
+    found = {r["payload"]: r["fault"] and tuple(r["fault"]) for r in df.select("payload", payload_fault(F.col("payload")).alias("fault")).collect()}
+    assert found == FAULTS
+
+
+def test_repeated_names_are_accepted_in_any_session(spark, scratch):
+    rows = [(1, None, '{"keyword_id":1,"x":1,"x":2}'), (2, None, '{"keyword_id":2,"index":"2"}')]
+    from gleaner.sources.tables import SCHEMAS
+    spark.createDataFrame(rows, SCHEMAS["keyword_queue"]).write.parquet(f"{scratch}/keyword_queue.parquet")
+    other = spark.newSession()
+    other.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    assert {r["keyword_id"] for r in queue.keyword_queue_drain(other, scratch, f"{scratch}/out").collect()} == {1, 2}
+    errors = queue.keyword_queue_drain_dlq(other, scratch, f"{scratch}/errors")
+    assert [(r["msg_id"], r["field"]) for r in errors.collect()] == [(2, "index")]
+    # A second run over the same queue adds nothing.
+    assert queue.keyword_queue_drain_dlq(other, scratch, f"{scratch}/errors").count() == 1

@@ -65,7 +65,7 @@ def test_invalid_ids_are_kept_without_a_batch(spark, scratch):
 
 def test_payloads_are_one_json_object(spark):
     cases = {'{"keyword_id":1}': None, ' {"keyword_id":1} ': None, '{"keyword_id":1} x': "not_json", "[1]": "not_object",
-             '{"keyword_id":1},{"keyword_id":2}': "not_json", "": "not_json", '{"keyword_id":"1"}': "no_keyword_id"}
+             '{"keyword_id":1},{"keyword_id":2}': "not_json", '{"keyword_id":1,"x":1,"x":2}': None, "": "not_json", '{"keyword_id":"1"}': "no_keyword_id"}
     df = spark.createDataFrame([(c,) for c in cases], "p string").select("p", decode_payload(F.col("p")).alias("d"))
     assert {r["p"]: r["d"]["reason"] for r in df.collect()} == cases
 

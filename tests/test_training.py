@@ -52,7 +52,7 @@ def decode_example(payload: bytes):
         parts = dict(_fields(entry))
         (kind, body), = list(_fields(parts[2]))
         values = [v for _, v in _fields(body)]
-        if kind == 3:
+        if kind == 3 and values:
             packed, pos, ints = values[0], 0, []
             while pos < len(packed):
                 v, pos = _read_varint(packed, pos)
