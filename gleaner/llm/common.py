@@ -84,3 +84,16 @@ def words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     real = pc.not_equal(coded.dictionary, "").to_numpy(zero_copy_only=False)[codes]
     ends = np.concatenate([[0], np.cumsum(real)])
     return coded.dictionary, codes[real], np.diff(ends[lists.offsets.to_numpy() - lists.offsets[0].as_py()])
+
+
+#: Bytes as they count in plain words: A-Z in lower case; a space for what is
+#: neither an ASCII letter or digit nor part of a character beyond ASCII.
+_PLAIN = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in bytes(range(256)).lower())
+
+
+def plain_texts(texts: pa.Array) -> pa.Array:
+    """Texts with ``_PLAIN`` applied: what is left between spaces are their words."""
+    texts = pc.fill_null(texts, "").cast(pa.large_string())
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    data = memoryview(texts.buffers()[2] or b"")[offsets[0]:offsets[-1]].tobytes().translate(_PLAIN)
+    return pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer((offsets - offsets[0]).tobytes()), pa.py_buffer(data))
