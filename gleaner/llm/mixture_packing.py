@@ -44,14 +44,15 @@ def queued_tokens(docs: DataFrame, tokenizer_json: str, end: int = END) -> DataF
     """Token ids of every document, and how many tokens its source has before it in the same ``part``."""
     def encode(batches):
         ids_of, part, before = token_ids(tokenizer_json), TaskContext.get().partitionId(), {}
-        for batch in tables_of(batches, 1000):
+        kind = "<u2" if max(len(ids_of.ends), end + 1) <= 1 << 16 else "<u4"
+        last = np.array([end], kind).tobytes()
+        for batch in tables_of(batches, 2500):
             starts, lengths, held = [], [], []
             for source, ids in zip(batch.column("source").to_pylist(), ids_of(batch.column("text")), strict=True):
-                ids = np.append(ids, end)
                 starts.append(before.get(source, 0))
-                lengths.append(len(ids))
-                before[source] = starts[-1] + len(ids)
-                held.append(ids.astype("<u2" if ids.max() < 1 << 16 else "<u4").tobytes())
+                lengths.append(len(ids) + 1)
+                before[source] = starts[-1] + len(ids) + 1
+                held.append(ids.astype(kind).tobytes() + last)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("source"), pa.array([part] * batch.num_rows, pa.int32()),
                  pa.array(starts, pa.int64()), pa.array(lengths, pa.int64()), pa.array(held, pa.binary())],
