@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import hashlib
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleaner.session import new_run_dir
+from gleaner.session import new_run_dir, ship_package
 
 #: A word: a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -37,23 +41,78 @@ def digest() -> Column:
     return F.unhex(F.sha2(text_or_empty(), 256))
 
 
-def keep_rows(docs: DataFrame, fates: DataFrame) -> DataFrame:
-    """``docs`` without the rows that ``fates`` (doc_id, digest, stays) drops.
+#: Where a row is stored: its file, and its place in it.
+ADDRESS = ("__file", "__at")
 
-    Rows that share id and text have one fate; if they stay, one of them does.
-    Texts stay where they are read: only what changes is sent to them.
+
+def with_addresses(docs: DataFrame) -> DataFrame:
+    """``docs`` with the address of each row; rows that aren't stored yet are stored first."""
+    where = [F.col("_metadata.file_path").alias(ADDRESS[0]), F.col("_metadata.row_index").alias(ADDRESS[1])]
+    try:
+        return docs.select("*", *where)
+    except AnalysisException:  # not read from files, or changed since
+        return stage(docs, "addressed-rows").select("*", *where)
+
+
+def tagged(docs: DataFrame, tags: DataFrame) -> DataFrame:
+    """Addressed ``docs`` with ``tag``: the number that ``tags`` (address, tag) has for a row, else null.
+
+    Texts stay where they are.  The tags are stored by file, and a task that
+    reads a file looks up that file's tags alone, whatever the size of both.
     """
-    changed = (fates.groupBy("doc_id", "digest").agg(F.max("stays").alias("stays"), F.count(F.lit(1)).alias("times"))
-               .where(~F.col("stays") | (F.col("times") > 1)))
-    changed = stage(changed, "rows-to-drop")
-    held = docs.withColumn("__digest", digest())
-    match = lambda f: held["doc_id"].cast("long").eqNullSafe(f["doc_id"]) & (held["__digest"] == f["digest"])
-    kept = held.join(changed, match(changed), "left_anti")
-    repeated = changed.where("stays")
-    if not repeated.isEmpty():
-        again = held.join(repeated, match(repeated), "left_semi").dropDuplicates(["doc_id", "__digest"])
-        kept = kept.unionByName(again)
-    return kept.drop("__digest")
+    folder = new_run_dir(docs.sparkSession, "tags")
+    (tags.select(F.sha1(ADDRESS[0]).alias("file"), F.col(ADDRESS[1]).alias("at"), "tag").repartition("file")
+     .write.partitionBy("file").parquet(folder))
+
+    def look_up(file: pa.Array, at: pa.Array) -> pa.Array:
+        coded, places = file.dictionary_encode(), at.to_numpy()
+        found, known = np.zeros(len(at), np.int64), np.zeros(len(at), bool)
+        for i, name in enumerate(coded.dictionary.to_pylist()):
+            mine = np.flatnonzero(coded.indices.to_numpy() == i)
+            ats, values = _tags_of(folder, name)
+            if len(ats):
+                near = np.minimum(np.searchsorted(ats, places[mine]), len(ats) - 1)
+                found[mine], known[mine] = values[near], ats[near] == places[mine]
+        return pa.array(found, mask=~known)
+
+    ship_package(docs.sparkSession)
+    # Called once for each row, not again for a filter on the tag.
+    return docs.withColumn("tag", F.arrow_udf(look_up, "long").asNondeterministic()(*ADDRESS))
+
+
+@lru_cache(maxsize=2)
+def _tags_of(folder: str, file: str) -> tuple[np.ndarray, np.ndarray]:
+    """Places and tags of the rows of one file, by rising place."""
+    from pyarrow import dataset, fs
+    filesystem, base = fs.FileSystem.from_uri(folder)
+    path = f"{base}/file={hashlib.sha1(file.encode()).hexdigest()}"
+    if filesystem.get_file_info(path).type == fs.FileType.NotFound:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    table = dataset.dataset(path, filesystem=filesystem, format="parquet").to_table(["at", "tag"])
+    at, tag = (table.column(c).to_numpy() for c in ("at", "tag"))
+    order = np.argsort(at)
+    return at[order], tag[order]
+
+
+def without_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Addressed ``docs`` without the rows at the addresses in ``dropped``, and without addresses."""
+    return tagged(docs, dropped.select(*ADDRESS, F.lit(1).cast("long").alias("tag"))).where("tag IS NULL").drop("tag", *ADDRESS)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """A ``stage`` for tables that are needed only inside this block; they are removed at its end."""
+    made = []
+
+    def keep(df: DataFrame, label: str) -> DataFrame:
+        made.append(new_run_dir(spark, label))
+        df.write.parquet(made[-1])
+        return spark.read.schema(df.schema).parquet(made[-1])
+
+    yield keep
+    for path in made:
+        place = spark._jvm.org.apache.hadoop.fs.Path(path)
+        place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
 
 
 def fold_held_out(doc_id: str, remainder: int) -> Column:

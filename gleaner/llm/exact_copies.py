@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleaner.llm.common import digest, keep_rows, read, stage
+from gleaner.llm.common import ADDRESS, digest, read, stage, with_addresses, without_rows
 from gleaner.session import ship_package
 
 #: Digests in one shard, and rows looked up against it at once, on average at most.
@@ -132,9 +132,9 @@ def _shard(shards: int) -> Column:
 
 
 def digest_rows(docs: DataFrame) -> DataFrame:
-    """One slim row per document: row number, doc_id and SHA-256 of its text (null: empty)."""
+    """One slim row per document: row number, doc_id and SHA-256 of its text (null: empty); its address, if it has one."""
     return docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
-                       digest().alias("digest"))
+                       digest().alias("digest"), *[c for c in ADDRESS if c in docs.columns])
 
 
 def find_copies(rows: DataFrame, history: DataFrame) -> DataFrame:
@@ -148,6 +148,7 @@ def find_copies(rows: DataFrame, history: DataFrame) -> DataFrame:
     gives an empty result.
     """
     ship_package(rows.sparkSession)
+    rows = rows.select("row", "doc_id", "digest")
     known = stage(_winners(history), "digests")
     shards = max(1, -(-known.count() // SHARD_DIGESTS))
     index = stage(known.withColumn("shard", _shard(shards)).groupBy("shard")
@@ -173,9 +174,9 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     All columns are returned as they are.  Texts equal only after a change
     are different.  Of rows that repeat id and text, one stays.
     """
+    docs = with_addresses(docs)
     rows = stage(digest_rows(docs), "text-digests")
-    found = find_copies(rows, rows)
-    return keep_rows(docs, found.select("doc_id", "digest", (F.col("row") == F.col("keep_row")).alias("stays")))
+    return without_rows(docs, rows.join(find_copies(rows, rows).where("row <> keep_row").select("row"), "row"))
 
 
 def document_copies(spark: SparkSession, root: str) -> DataFrame:

@@ -26,6 +26,7 @@ sketch.  A link's documents fail that test with a probability below 1e-6.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 from math import comb
 
 import numpy as np
@@ -34,10 +35,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gleaner.llm.common import digest, keep_rows, read, stage, tables_of, words
+from gleaner.llm.common import ADDRESS, read, scratch_tables, stage, tables_of, tagged, with_addresses, without_rows, words
 from gleaner.operators.graph import connected_components
 from gleaner.session import ship_package
 
+#: Stores a table under a label and reads it back.
+Stage = Callable[[DataFrame, str], DataFrame]
+
 SHINGLE_WORDS = 5
 #: Retained values of a sketch.
 RETAINED = 48
@@ -95,24 +99,24 @@ def _least(size: Column) -> Column:
                         F.least(size, F.lit(RETAINED)).cast("int"))
 
 
-_SKETCH = "row long, doc_id long, digest binary, n long, print_a long, print_b long, sketch array<long>"
+_SKETCH = "row long, doc_id long, __file string, __at long, n long, print_a long, print_b long, sketch array<long>"
 
 
 def sketches(docs: DataFrame) -> DataFrame:
-    """One row per document: the size of its set, a fingerprint of it, and its sketch."""
+    """One row per addressed document: the size of its set, a fingerprint of it, and its sketch."""
     def sketch(batches):
         for batch in tables_of(batches):
             sets = shingle_sets(batch.column("text"))
             prints = np.frombuffer(b"".join(_fingerprint(s) for s in sets), np.int64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays(
-                [*map(batch.column, ("row", "doc_id", "digest")), pa.array([len(s) for s in sets], pa.int64()),
+                [*map(batch.column, ("row", "doc_id", *ADDRESS)), pa.array([len(s) for s in sets], pa.int64()),
                  pa.array(prints[:, 0]), pa.array(prints[:, 1]),
                  pa.array([s[:RETAINED] for s in sets], pa.list_(pa.int64()))],
                 [c.split()[0] for c in _SKETCH.split(", ")])
 
     ship_package(docs.sparkSession)
     return docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
-                       digest().alias("digest"), "text").mapInArrow(sketch, _SKETCH)
+                       *ADDRESS, "text").mapInArrow(sketch, _SKETCH)
 
 
 def _fingerprint(shingles: np.ndarray) -> bytes:
@@ -120,20 +124,9 @@ def _fingerprint(shingles: np.ndarray) -> bytes:
 
 
 def _texts(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """(node, text) of some nodes.  Rows can share an id, so the text is
-    checked against the node's fingerprint."""
-    def check(batches):
-        for batch in tables_of(batches):
-            prints = np.frombuffer(b"".join(map(_fingerprint, shingle_sets(batch.column("text")))), np.int64)
-            same = pa.array((prints.reshape(-1, 2) == np.stack(
-                [batch.column("print_a").to_numpy(), batch.column("print_b").to_numpy()], axis=1)).all(axis=1))
-            yield batch.select(["node", "text"]).filter(same)
-
-    wanted = nodes.select("node", "doc_id", "print_a", "print_b")
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
-    return (texts.join(wanted, F.col("id").eqNullSafe(F.col("doc_id")))
-            .select("node", "print_a", "print_b", "text").mapInArrow(check, "node long, text string")
-            .dropDuplicates(["node"]))
+    """(node, text) of some nodes."""
+    return (tagged(docs, nodes.select(*ADDRESS, F.col("node").alias("tag"))).where("tag IS NOT NULL")
+            .select(F.col("tag").alias("node"), "text"))
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -198,7 +191,7 @@ def _by_rarity(lists: DataFrame, size: str, *key: str) -> DataFrame:
         "at", F.col(size) - F.count(F.lit(1)).over(whole) + F.row_number().over(order) - 1)
 
 
-def _links_around_pivots(pivots: DataFrame, texts: DataFrame) -> DataFrame:
+def _links_around_pivots(pivots: DataFrame, texts: DataFrame, stage: Stage) -> DataFrame:
     """Links between nodes of one pivot that aren't both linked with it.
 
     Two sets differ where their differences from the pivot's set differ.  These
@@ -244,7 +237,7 @@ def _links_around_pivots(pivots: DataFrame, texts: DataFrame) -> DataFrame:
     return _confirmed(pairs, texts)
 
 
-def _links_across_pivots(hits: DataFrame, pivots: DataFrame, texts: DataFrame) -> DataFrame:
+def _links_across_pivots(hits: DataFrame, pivots: DataFrame, texts: DataFrame, stage: Stage) -> DataFrame:
     """Links between nodes of different pivots; a node without one is its own."""
     hits = hits.join(pivots.select("node", "pivot"), "node", "left").withColumn("g", F.coalesce("pivot", "node"))
     mixed = hits.groupBy("value").agg(F.min("g").alias("a"), F.max("g").alias("b")).where("a <> b").select("value")
@@ -264,7 +257,9 @@ def _links_across_pivots(hits: DataFrame, pivots: DataFrame, texts: DataFrame) -
     rare = _by_rarity(shingles, "n", "value").where(F.col("at") <= F.col("n") - F.ceil(F.col("n") * good / of))
     rare = stage(rare.select("value", "node", "g", "n", "at"), "rare-shingles")
     # In a list that one group dominates, only the others' nodes look for partners.
-    main = rare.groupBy("value").agg(F.mode("g").alias("main"), F.min("g").alias("a"), F.max("g").alias("b")).where("a <> b")
+    main = (rare.groupBy("value", "g").agg(F.count(F.lit(1)).alias("c")).groupBy("value")
+            .agg(F.max(F.struct("c", "g")).alias("m"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
+            .select("value", F.col("m.g").alias("main")))
     x = rare.join(main.select("value", "main"), "value").where("g <> main").select(
         "value", *[F.col(c).alias(f"{c}_x") for c in ("node", "g", "n", "at")])
     room = F.least(F.col("n_x") - F.col("at_x"), F.col("n") - F.col("at"))
@@ -276,12 +271,17 @@ def _links_across_pivots(hits: DataFrame, pivots: DataFrame, texts: DataFrame) -
 
 
 def _components(docs: DataFrame) -> DataFrame:
-    """Each row's doc_id, digest, set size ``n`` and the number of its component."""
+    """Each addressed row's number, doc_id, address, set size ``n`` and the number of its component."""
+    with scratch_tables(docs.sparkSession) as scratch:
+        return stage(_find_components(docs, scratch), "document-components")
+
+
+def _find_components(docs: DataFrame, stage: Stage) -> DataFrame:
     rows = stage(sketches(docs), "sketches")
     sets = rows.where("n > 0").groupBy("print_a", "print_b").agg(F.min("row").alias("node"))
     sets = stage(sets, "distinct-sets")
     nodes = stage(rows.join(sets.select("node"), F.col("row") == F.col("node"), "left_semi")
-                  .drop("digest").withColumnRenamed("row", "node"), "nodes")
+                  .withColumnRenamed("row", "node"), "nodes")
     values = nodes.select("node", "n", F.explode("sketch").alias("value"))
     shared = values.groupBy("value").agg(F.count(F.lit(1)).alias("df")).where("df > 1")
     hits = stage(values.join(shared, "value"), "shared-values")
@@ -295,15 +295,14 @@ def _components(docs: DataFrame) -> DataFrame:
     pairs = stage(_centre_pairs(nodes, hits), "centre-pairs")
     links = stage(_confirmed(pairs, texts), "centre-links")
     pivots = stage(_pivots(pairs, links), "pivots")
-    links = (links.unionByName(stage(_links_around_pivots(pivots, texts), "links-around-pivots"))
-             .unionByName(stage(_links_across_pivots(hits, pivots, texts), "links-across-pivots")))
+    links = (links.unionByName(stage(_links_around_pivots(pivots, texts, stage), "links-around-pivots"))
+             .unionByName(stage(_links_across_pivots(hits, pivots, texts, stage), "links-across-pivots")))
     linked = links.select(F.col("u").alias("node")).union(links.select("v")).distinct()
     components = stage(connected_components(linked, links), "components")
     # Back from sets to documents.
-    whole = (rows.select("row", "doc_id", "digest", "n", "print_a", "print_b").join(sets, ["print_a", "print_b"], "left")
-             .join(components, "node", "left").withColumn("component", F.coalesce("component", "node", "row"))
-             .select("doc_id", "digest", "n", "component"))
-    return stage(whole, "document-components")
+    return (rows.select("row", "doc_id", *ADDRESS, "n", "print_a", "print_b").join(sets, ["print_a", "print_b"], "left")
+            .join(components, "node", "left").withColumn("component", F.coalesce("component", "node", "row"))
+            .select("row", "doc_id", *ADDRESS, "n", "component"))
 
 
 def near_copies(docs: DataFrame) -> DataFrame:
@@ -314,7 +313,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
     words, null ones too, are linked with nothing.  Rows of equal text are
     linked, whatever their ids.  An empty table gives an empty result.
     """
-    whole = _components(docs)
+    whole = _components(with_addresses(docs))
     names = stage(whole.groupBy("component").agg(F.min("doc_id").alias("component_id")), "component-names")
     return whole.join(names, "component").select(
         "doc_id", F.col("n").alias("n_shingles"), "component_id",
@@ -327,11 +326,11 @@ def drop_near_copies(docs: DataFrame) -> DataFrame:
     All columns are returned as they are.  Null ids lose to all others, and
     of rows that repeat id and text one stays.
     """
+    docs = with_addresses(docs)
     whole = _components(docs)
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "digest")).alias("first")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "row")).alias("first")
     firsts = stage(whole.groupBy("component").agg(first), "component-firsts")
-    stays = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("digest") == F.col("first.digest"))
-    return keep_rows(docs, whole.join(firsts, "component").select("doc_id", "digest", stays.alias("stays")))
+    return without_rows(docs, whole.join(firsts, "component").where("row <> first.row"))
 
 
 def document_near_copies(spark: SparkSession, root: str) -> DataFrame:
