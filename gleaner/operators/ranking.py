@@ -1,10 +1,12 @@
-"""Top-k per group without sending a whole group to one task."""
+"""Ranks and neighbours in groups, without sending a whole group to one task."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gleaner.functions.text import utc_day
+
 
 def top_k_per_group(df: DataFrame, groups: list[str], order: list[Column], k: int,
                     rank_col: str = "rank", salt_buckets: int = 64,
@@ -26,3 +28,22 @@ def top_k_per_group(df: DataFrame, groups: list[str], order: list[Column], k: in
     final = Window.partitionBy(*groups).orderBy(*order)
     return (pruned.withColumn(rank_col, F.row_number().over(final).cast("int"))
             .where(F.col(rank_col) <= k))
+
+
+def with_neighbour(df: DataFrame, series: list[str], order: list[str], value: Column, name: str,
+                   following: bool = False) -> DataFrame:
+    """``df`` with the ``value`` of the row before (or following) in its series, in column ``name``.
+
+    ``order`` is unique in a series and starts with a timestamp.  A long series
+    is ordered day by day; the neighbour of a day's first row is the last row of
+    the day before that has any.  ``value`` must not be null; a row without a
+    neighbour gets null.
+    """
+    near = F.lead if following else F.lag
+    edge = F.min_by if following else F.max_by
+    days = df.withColumns({"_day": utc_day(F.col(order[0])), "_value": value})
+    edges = days.groupBy(*series, "_day").agg(edge("_value", F.struct(*order)).alias("_edge"))
+    beyond = edges.select(*series, "_day", near("_edge").over(Window.partitionBy(*series).orderBy("_day")).alias("_beyond"))
+    within = near("_value").over(Window.partitionBy(*series, "_day").orderBy(*order))
+    return (days.withColumn("_near", within).join(beyond, [*series, "_day"])
+            .select(*df.columns, F.coalesce("_near", "_beyond").alias(name)))

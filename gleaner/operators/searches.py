@@ -9,12 +9,13 @@ a hot key to one row per partition before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleaner.functions.numbers import integer_value, is_integer_text
 from gleaner.functions.text import lower_trim, trim_space, upper_trim, utc_day
 from gleaner.operators.products import bad_item
+from gleaner.operators.ranking import with_neighbour
 
 
 def status_norm(status: Column | None = None) -> Column:
@@ -233,23 +234,6 @@ def category_title_terms(keywords: DataFrame, runs: DataFrame, hits: DataFrame,
     return top.select("category", "rank", "word", "asins")
 
 
-def successive_listings(listings: DataFrame) -> DataFrame:
-    """Each listing with ``next_id``, the one that follows it in its series (null for the last).
-
-    A series is a keyword's results on one page, by searched_at and search_id.
-    A hot keyword's series can be long, so it is ordered day by day; the last
-    listing of a day is followed by the first of the next day that has any.
-    """
-    series, order = ["keyword_id", "page"], [F.col("searched_at"), F.col("search_id")]
-    days = listings.withColumn("day", utc_day(F.col("searched_at")))
-    within = Window.partitionBy(*series, "day").orderBy(*order)
-    firsts = days.groupBy(*series, "day").agg(F.min(F.struct("searched_at", "search_id")).alias("first"))
-    following = firsts.select(*series, "day", F.lead("first.search_id").over(Window.partitionBy(*series).orderBy("day")).alias("next_day"))
-    return (days.withColumn("next_id", F.lead("search_id").over(within))
-            .join(following, [*series, "day"])
-            .select(*listings.columns, F.coalesce("next_id", "next_day").alias("next_id")))
-
-
 def rank_changes(runs: DataFrame, hits: DataFrame) -> DataFrame:
     """Items whose rank differs between two successive listings of a keyword and page.
 
@@ -264,7 +248,8 @@ def rank_changes(runs: DataFrame, hits: DataFrame) -> DataFrame:
     """
     listings = (runs.where(is_ok()).select("search_id", "keyword_id", "page", "searched_at")
                 .join(hits.where(bad_item()).select("search_id").distinct(), "search_id", "left_anti"))
-    chain = successive_listings(listings)
+    # A series is a keyword's results on one page; that of a hot keyword can be long.
+    chain = with_neighbour(listings, ["keyword_id", "page"], ["searched_at", "search_id"], F.col("search_id"), "next_id", following=True)
     later = chain.select(F.col("next_id").alias("search_id")).where("search_id IS NOT NULL")
     ranks = (hits.select("search_id", F.col("item.asin").alias("asin"), "position").where("asin IS NOT NULL")
              .groupBy("search_id", "asin").agg(F.min("position").alias("rank"))

@@ -7,7 +7,9 @@ partition in the shuffle, not one per occurrence.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from gleaner.functions.text import is_blank, words
@@ -51,6 +53,35 @@ def word_metric_columns(word: Column | None = None) -> list[Column]:
             F.avg(n).alias("mean_len")]
 
 
+def observed_counts(lines: DataFrame) -> tuple[DataFrame, Callable[[DataFrame], dict]]:
+    """Word counts of ``lines``, and a function that gives the metrics of the same pass.
+
+    Line metrics are observed on the lines and word metrics on the tokens.
+    The function is called once the counts have been written, with what was written.
+    """
+    line_obs, word_obs = Observation(), Observation()
+    observed_lines = lines.observe(line_obs, *line_metric_columns(F.col("line")))
+    counts = word_count(tokens(observed_lines).observe(word_obs, *word_metric_columns()))
+
+    def metrics(written: DataFrame) -> dict:
+        if written.isEmpty():
+            # Spark cuts empty parts off a running plan, and what was observed
+            # in them with it.  Text without words is measured by itself.
+            return text_metrics(lines).first().asDict()
+        found = {**line_obs.get, **word_obs.get}
+        return {**found, "reported_mean": None if found["mean_len"] is None else int(found["mean_len"])}
+
+    return counts, metrics
+
+
+def total_metrics(parts: DataFrame) -> DataFrame:
+    """The metrics of several inputs together, from those of each, as ``text_metrics`` gives them."""
+    sums = [F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("lines", "empty_lines", "words", "word_lengths")]
+    mean = F.when(F.col("words") > 0, F.col("word_lengths") / F.col("words"))
+    return parts.agg(*sums, F.min("min_len").alias("min_len"), F.max("max_len").alias("max_len")).select(
+        "*", mean.alias("mean_len"), F.floor(mean).cast("bigint").alias("reported_mean"))
+
+
 def text_metrics(lines: DataFrame, line: str = "line") -> DataFrame:
     """One row: lines, empty_lines, words, word_lengths, min/max/mean and truncated mean.
 

@@ -14,6 +14,12 @@ def word_count_streaming(spark: SparkSession, root: str, folder: str | None = No
     return jobs.stream_word_counts(spark, root, paths)
 
 
+def text_metrics_streaming(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """The word job's metrics over text files as they arrive: the totals so far."""
+    paths = jobs.StreamPaths.under(folder or new_run_dir(spark, "text_metrics_stream"))
+    return jobs.stream_text_metrics(spark, root, paths)
+
+
 def queue_arrivals_per_hour(spark: SparkSession, root: str, folder: str | None = None
                             ) -> DataFrame:
     """Queued requests per hour of enqueue time, each message once."""
@@ -64,3 +70,14 @@ SELECT r.search_id, r.searched_at, item.asin, item.title, item.detail_page_link,
 FROM search_runs r JOIN search_hits h USING (search_id)
 WHERE r.search_id NOT IN (SELECT search_id FROM failed)
 """
+
+TEXT_METRICS_SQL = f"""
+WITH f AS (SELECT string_split(body, chr(10)) AS parts FROM text_files),
+l AS (SELECT regexp_replace(unnest(CASE WHEN parts[len(parts)] = '' THEN parts[1:len(parts)-1]
+                                        ELSE parts END), chr(13) || '$', '') AS line FROM f),
+w AS (SELECT length(unnest(regexp_extract_all(line, '[A-Za-z'']+'))) AS n FROM l)
+SELECT (SELECT count(*) FROM l),
+       (SELECT count(*) FROM l WHERE regexp_full_match(line,
+          '[\\t\\n\\x0b\\x0c\\r\\x1c-\\x20\\x{{85}}\\x{{a0}}\\x{{1680}}\\x{{2000}}-\\x{{200a}}\\x{{2028}}\\x{{2029}}\\x{{202f}}\\x{{205f}}\\x{{3000}}]*')),
+       count(*), CAST(coalesce(sum(n), 0) AS BIGINT), min(n), max(n), avg(n), CAST(floor(avg(n)) AS BIGINT) FROM w
+"""

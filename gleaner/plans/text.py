@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleaner.operators import text as ops
@@ -85,22 +85,11 @@ class WordJobResult:
 def run_word_count_job(lines: DataFrame, output_dir: str) -> WordJobResult:
     """Count words, write ``word: count`` lines, and gather metrics in the same pass.
 
-    Line metrics are observed on the lines and word metrics on the tokens as
-    the write runs; they are read only after the write has finished, and kept
-    as one row beside the counts, in ``<output_dir>_metrics``.
+    The metrics are kept as one row beside the counts, in ``<output_dir>_metrics``.
     """
-    line_obs, word_obs = Observation("lines"), Observation("words")
-    observed_lines = lines.observe(line_obs, *ops.line_metric_columns(F.col("line")))
-    token_rows = ops.tokens(observed_lines).observe(word_obs, *ops.word_metric_columns())
-    write_lines(ops.format_counts(ops.word_count(token_rows)), output_dir)
-    if lines.rdd.getNumPartitions():
-        metrics = {**line_obs.get, **word_obs.get}
-        mean = metrics.get("mean_len")
-        metrics["reported_mean"] = None if mean is None else int(mean)
-    else:
-        # An input without partitions runs no task, so nothing was observed;
-        # the same figures then come from one aggregation over no rows.
-        metrics = ops.text_metrics(lines).first().asDict()
+    counts, observed = ops.observed_counts(lines)
+    write_lines(ops.format_counts(counts), output_dir)
+    metrics = observed(lines.sparkSession.read.text(output_dir))
     spark = lines.sparkSession
     spark.createDataFrame([tuple(metrics.get(c) for c in METRIC_COLUMNS)], METRICS_SCHEMA).write.parquet(
         f"{output_dir.rstrip('/')}_metrics")

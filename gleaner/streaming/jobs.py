@@ -22,7 +22,7 @@ from gleaner.operators.searches import is_ok
 from gleaner.sources.tables import read_table, stream_table
 from gleaner.sources.text import lines_of_bodies
 from gleaner.streaming.batches import read_batches, write_batch
-from gleaner.streaming.changelog import current_values, run_to_changelog
+from gleaner.streaming.changelog import current_values, read_changes, run_to_changelog, total, write_change
 
 
 @dataclass(frozen=True)
@@ -48,10 +48,48 @@ def stream_word_counts(spark: SparkSession, source_dir: str, paths: StreamPaths,
     """
     files = stream_table(spark, source_dir, "text_files", max_files_per_trigger)
     counts = text_ops.word_count(text_ops.tokens(lines_of_bodies(files)))
-    run_to_changelog(counts, paths.table, paths.checkpoint)
+    run_to_changelog(counts, paths.table, paths.checkpoint, ["word"])
     return current_values(spark, paths.table, WORD_COUNT_SCHEMA, ["word"])
 
 
+METRICS_SCHEMA = T.StructType([T.StructField(n, T.LongType()) for n in (
+    "lines", "empty_lines", "words", "word_lengths", "min_len", "max_len")])
+
+
+def stream_text_metrics(spark: SparkSession, source_dir: str, paths: StreamPaths,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Word counts and the word job's metrics for every batch of arriving files; returns the metrics' totals.
+
+    Metrics are observed while a batch's counts are written, so its text is
+    read once.  Both are kept by batch id: the counts in ``paths.table`` (see
+    ``counted_words``), the metrics in ``batch_metrics``.
+    """
+    combine = total(["word"], ["count"])
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        counts, metrics = text_ops.observed_counts(lines_of_bodies(batch))
+        write_change(counts, paths.table, batch_id, combine)
+        found = metrics(read_changes(batch.sparkSession, paths.table, WORD_COUNT_SCHEMA, batch_id, batch_id + 1))
+        row = [tuple(found[c] for c in METRICS_SCHEMA.fieldNames())]
+        write_batch(batch.sparkSession.createDataFrame(row, METRICS_SCHEMA), f"{paths.table}_metrics", batch_id)
+
+    query = (stream_table(spark, source_dir, "text_files", max_files_per_trigger)
+             .writeStream.foreachBatch(publish).option("checkpointLocation", paths.checkpoint)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    return text_ops.total_metrics(batch_metrics(spark, paths))
+
+
+def batch_metrics(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """The metrics of each batch of text files, one row per batch."""
+    return read_batches(spark, f"{paths.table}_metrics", METRICS_SCHEMA)
+
+
+def counted_words(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """Word counts over all batches of ``stream_text_metrics``."""
+    return total(["word"], ["count"])(read_changes(spark, paths.table, WORD_COUNT_SCHEMA)).select("word", "count")
+
+
 ARRIVALS_SCHEMA = T.StructType([T.StructField("window_start", T.TimestampType()),
                                 T.StructField("window_end", T.TimestampType()),
                                 T.StructField("messages", T.LongType())])
@@ -126,7 +164,7 @@ def stream_runs_per_keyword(spark: SparkSession, source_dir: str, paths: StreamP
     counts = (runs.groupBy("keyword_id", F.window("searched_at", "1 day").alias("w"))
               .agg(F.count(F.lit(1)).alias("runs"), F.count_if(is_ok()).alias("ok_runs"))
               .select("keyword_id", utc_day(F.col("w.start")).alias("day"), "runs", "ok_runs"))
-    run_to_changelog(counts, paths.table, paths.checkpoint)
+    run_to_changelog(counts, paths.table, paths.checkpoint, ["keyword_id", "day"])
     return current_values(spark, paths.table, RUNS_PER_DAY_SCHEMA, ["keyword_id", "day"])
 
 

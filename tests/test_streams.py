@@ -1,11 +1,12 @@
 import os
 from collections import Counter
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from gleaner.plans import queue, streams
-from gleaner.streaming import jobs
+from gleaner.streaming import changelog, jobs
 from gleaner.streaming.queue import DrainPaths, drain_queue, drained_table
 from oracle import assert_same_rows, rows_of_df
 
@@ -14,6 +15,7 @@ STREAMS = [
     ("queue_arrivals_per_hour", "QUEUE_ARRIVALS_PER_HOUR_SQL"),
     ("runs_per_keyword_stream", "RUNS_PER_KEYWORD_STREAM_SQL"),
     ("product_ingest_stream", "PRODUCT_INGEST_STREAM_SQL"),
+    ("text_metrics_streaming", "TEXT_METRICS_SQL"),
 ]
 
 
@@ -44,6 +46,8 @@ def _arrive(paths, source):
 @pytest.mark.parametrize("table,run", [
     ("text_files", lambda spark, src, root, folder: jobs.stream_word_counts(
         spark, src, jobs.StreamPaths.under(folder), max_files_per_trigger=1)),
+    ("text_files", lambda spark, src, root, folder: jobs.stream_text_metrics(
+        spark, src, jobs.StreamPaths.under(folder), max_files_per_trigger=1)),
     ("keyword_queue", lambda spark, src, root, folder: jobs.stream_queue_arrivals(
         spark, src, jobs.StreamPaths.under(folder), max_files_per_trigger=1)),
     ("search_runs", lambda spark, src, root, folder: jobs.stream_runs_per_keyword(
@@ -96,3 +100,36 @@ def test_queue_drain_restart(spark, data_dir, scratch):
         _arrive([f], source)
         drain_queue(spark, source, paths, max_files_per_trigger=1)
     assert_same_rows(drained_table(spark, paths), root, queue.DRAINED_SQL)
+
+
+def test_fewest_folders_cover_all_batches():
+    names = {f"batch_id={i}" for i in range(75)} | {f"merged-{i}-{i + 7}" for i in range(0, 72, 8)} | {"merged-0-63"}
+    assert changelog.folders(names, 0, 75) == ["merged-0-63", "merged-64-71", "batch_id=72", "batch_id=73", "batch_id=74"]
+    # A merge that never ended leaves its batches to be read.
+    assert len(changelog.folders(names - {"merged-0-63", "merged-8-15"}, 0, 75)) == 8 + 8 + 3
+    assert changelog.folders(set(), 0, 3) == []
+
+
+def test_merged_batches_give_the_same_table(spark, scratch, monkeypatch):
+    monkeypatch.setattr(changelog, "FAN_IN", 2)
+    schema = spark.createDataFrame([], "word string, count long").schema
+    sums, last = changelog.total(["word"], ["count"]), changelog.latest(["word"], ["count"])
+    for batch_id in [0, 1, 2, 3, 3, 4, 5, 6]:  # the fourth batch is replayed
+        rows = spark.createDataFrame([("all", batch_id), (f"w{batch_id % 3}", 1)], schema)
+        changelog.write_change(rows, f"{scratch}/sums", batch_id, sums)
+        changelog.write_change(rows, f"{scratch}/last", batch_id, last)
+    assert {n for n in os.listdir(f"{scratch}/last") if n.startswith("merged")} == {"merged-0-1", "merged-2-3", "merged-4-5", "merged-0-3"}
+    read = lambda name: changelog.read_changes(spark, f"{scratch}/{name}", schema)
+    assert {(r["word"], r["count"]) for r in sums(read("sums")).collect()} == {("all", 21), ("w0", 3), ("w1", 2), ("w2", 2)}
+    assert {(r["word"], r["count"]) for r in last(read("last")).collect()} == {("all", 6), ("w0", 1), ("w1", 1), ("w2", 1)}
+    assert read("last").count() < 14
+
+
+def test_each_batch_of_files_has_its_metrics(spark, scratch):
+    paths = jobs.StreamPaths.under(f"{scratch}/out")
+    for i, body in enumerate(["a bb\n\n", "", "123"]):
+        pq.write_table(pa.table({"path": [f"{i}"], "body": [body]}), f"{scratch}/text_files-{i}.parquet")
+        totals = jobs.stream_text_metrics(spark, scratch, paths)
+    assert sorted(tuple(r)[:4] for r in jobs.batch_metrics(spark, paths).collect()) == [(0, 0, 0, 0), (1, 0, 0, 0), (2, 1, 2, 3)]
+    assert tuple(totals.first()) == (3, 1, 2, 3, 1, 2, 1.5, 1)
+    assert {tuple(r) for r in jobs.counted_words(spark, paths).collect()} == {("a", 1), ("bb", 1)}
