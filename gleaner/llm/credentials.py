@@ -6,10 +6,11 @@ Markov model of random strings explains it much better than one of ordinary
 identifiers.  Short tokens and those without digits, as most words are, need
 more evidence than long ones of letters and digits.
 
-Both models are first-order, over case-folded characters.  The ordinary one
-is counted on every word of the corpus outside the patterns' matches, and on
-words that identifiers are made of; the
-random one on those matches and on seeded random strings of common alphabets.
+Both models are first-order, over case-folded characters.  The random one is
+trained on labelled examples, seeded random strings of common alphabets.  The
+ordinary one is trained on every text outside the patterns' matches and on
+labelled words that identifiers are made of, each with a fixed share.  So the
+models follow what a corpus is like, and not how large it is.
 """
 
 from __future__ import annotations
@@ -46,6 +47,8 @@ LEAST_BITS = 0.75
 #: Other candidates need so many bits in total besides, not counting what marks between
 #: words (as in paths) add.  Of 18,229 distinct tokens in Python's standard library, 71 reach it.
 LEAST_TOTAL_BITS = 45
+#: Transitions that the ordinary model counts as, and the labelled words' share of them.
+ORDINARY_WEIGHT, LABELLED_SHARE = 10_000_000, 0.1
 
 _SYMBOLS = "abcdefghijklmnopqrstuvwxyz0123456789+/="
 _K = len(_SYMBOLS) + 1  # the last stands for all other characters and for a token's ends
@@ -103,35 +106,34 @@ def log_ratio(random_counts: np.ndarray, ordinary_counts: np.ndarray) -> np.ndar
 
 
 def learn(docs: DataFrame) -> np.ndarray:
-    """Train both Markov models on every text; returns the table of log ratios."""
+    """Train both Markov models, the ordinary one on every text; returns the table of log ratios."""
     ship_package(docs.sparkSession)
 
     def count(batches):
-        total = np.zeros((2, _K, _K), np.int64)
+        total = np.zeros((_K, _K), np.int64)
         for batch in tables_of(batches):
             for text in batch.column("text").to_pylist():
                 if text:
-                    at, outside, inside = 0, [], []
+                    at, outside = 0, []
                     for start, _, end in base_spans(text):
                         outside.append(text[at:max(at, start)])
-                        inside.append(text[start:end])
                         at = max(at, end)
-                    outside.append(text[at:])
-                    total[1] += transitions(" ".join(outside))
-                    if inside:
-                        total[0] += transitions(" ".join(re.split(r"[:= \"']+", s)[-1] for s in inside))
+                    total += transitions(" ".join([*outside, text[at:]]))
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.arange(total.size)), pa.array(total.ravel())], ["cell", "n"])
 
     cells = (docs.select("text").mapInArrow(count, "cell long, n long").where("n > 0")
-             .groupBy("cell").agg(F.sum("n").alias("n")).collect())  # at most 2 * 42 * 42 rows
-    counts = np.zeros(2 * _K * _K)
+             .groupBy("cell").agg(F.sum("n").alias("n")).collect())  # at most 42 * 42 rows
+    found = np.zeros(_K * _K)
     for row in cells:
-        counts[row["cell"]] = row["n"]
-    counts = counts.reshape(2, _K, _K)
-    counts[0] += transitions(random_samples())
-    counts[1] += 200 * transitions(" ".join(IDENTIFIER_WORDS))
-    return log_ratio(counts[0], counts[1])
+        found[row["cell"]] = row["n"]
+    return log_ratio(transitions(random_samples()), ordinary_counts(found.reshape(_K, _K)))
+
+
+def ordinary_counts(found: np.ndarray) -> np.ndarray:
+    """The ordinary model's transitions, from those of a corpus and the labelled words."""
+    labelled = transitions(" ".join(IDENTIFIER_WORDS))
+    return ORDINARY_WEIGHT * ((1 - LABELLED_SHARE) * (found / max(found.sum(), 1)) + LABELLED_SHARE * (labelled / labelled.sum()))
 
 
 def random_spans(text: str, ratio: np.ndarray, taken: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
