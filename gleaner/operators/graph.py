@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleaner.session import cut_lineage
+from gleaner.session import cut_lineage, unique_name
+from gleaner.sources.tables import store_bucketed
 
 
 def _symmetric(edges: DataFrame) -> DataFrame:
@@ -90,9 +91,10 @@ def pagerank(edges: DataFrame, work_dir: str, damping: float = 0.85, tol: float
     spark = edges.sparkSession
     sym = _symmetric(edges)
     degree = sym.groupBy("u").agg(F.count(F.lit(1)).alias("deg"))
-    sym.join(degree, "u").select(
-        "u", "v", (F.lit(1.0) / F.col("deg")).alias("w")).write.parquet(f"{work_dir}/edges")
-    out_edges = spark.read.parquet(f"{work_dir}/edges")
+    # In buckets by u, the edges stay where they are in every step; only scores move.
+    table = unique_name("edges")
+    out_edges = store_bucketed(sym.join(degree, "u").select("u", "v", (F.lit(1.0) / F.col("deg")).alias("w")),
+                               table, "u", f"{work_dir}/edges")
     n = degree.count()
     base = (1.0 - damping) / n
 
@@ -129,4 +131,5 @@ def pagerank(edges: DataFrame, work_dir: str, damping: float = 0.85, tol: float
             break
     else:
         raise RuntimeError(f"PageRank did not converge in {max_iter} steps")
+    spark.sql(f"DROP TABLE {table}")  # the catalog entry; scores no longer depend on it
     return x.select("node", "score")
