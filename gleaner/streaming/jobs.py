@@ -168,30 +168,42 @@ def stream_runs_per_keyword(spark: SparkSession, source_dir: str, paths: StreamP
     return current_values(spark, paths.table, RUNS_PER_DAY_SCHEMA, ["keyword_id", "day"])
 
 
+#: Runs in a micro-batch up to which their ids are looked up one by one.
+FEW_RUNS = 2_000
+
+
+def hits_near_runs(hits: DataFrame, runs: DataFrame) -> DataFrame:
+    """``hits`` without most of those that belong to no run of a micro-batch, skipped before they are read.
+
+    The ids of a few runs are listed in the filter: from a table in buckets by
+    search_id only their buckets are read.  For more runs the filter is the
+    range of ids, which skips row groups by their statistics.
+    """
+    few = [r["search_id"] for r in runs.select("search_id").limit(FEW_RUNS + 1).collect()]
+    if len(few) <= FEW_RUNS:
+        return hits.where(F.col("search_id").isin(few))
+    bounds = runs.agg(F.min("search_id").alias("lo"), F.max("search_id").alias("hi")).first()
+    return hits.where(F.col("search_id").between(bounds["lo"], bounds["hi"]))
+
+
 def stream_products(spark: SparkSession, source_dir: str, hits_root: str, paths: StreamPaths,
-                    host: HostInfo = HostInfo(), max_files_per_trigger: int | None = None
-                    ) -> DataFrame:
+                    host: HostInfo = HostInfo(), max_files_per_trigger: int | None = None,
+                    hits_table: str | None = None) -> DataFrame:
     """Append the products of every usable captured run; returns the products table.
 
     Runs arrive in capture order; each micro-batch of runs is joined to the
     hits table on search_id (the small batch side is broadcast by adaptive
     execution after its size is measured), failed runs are dropped, and the
-    products are written to the batch's own folder.  The batch's search_id
-    range is pushed to the hits scan, so row groups holding other runs are
-    skipped by their statistics.
+    products are written to the batch's own folder.  Hits are read from the
+    catalog table ``hits_table``, if it is given: store them in buckets (see
+    ``store_bucketed``), and a small batch reads few of them.
     """
     runs = stream_table(spark, source_dir, "search_runs", max_files_per_trigger)
-    hits = read_table(spark, hits_root, "search_hits")
+    hits = spark.table(hits_table) if hits_table else read_table(spark, hits_root, "search_hits")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch_runs = batch.select("search_id", "searched_at").persist()
-        bounds = batch_runs.agg(F.min("search_id").alias("lo"), F.max("search_id").alias("hi")).first()
-        if bounds["lo"] is None:
-            batch_runs.unpersist()
-            return
-        # The id range is a pushed Parquet filter: row groups of other runs are skipped.
-        candidates = hits.where(F.col("search_id").between(bounds["lo"], bounds["hi"]))
-        my_hits = hits_of_runs(candidates, batch_runs)
+        my_hits = hits_of_runs(hits_near_runs(hits, batch_runs), batch_runs)
         good = drop_failed_searches(my_hits, failed_search_ids(my_hits))
         products = normalize_products(good.join(batch_runs, "search_id"), host,
                                       keep=["search_id", "searched_at"])

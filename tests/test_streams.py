@@ -1,4 +1,5 @@
 import os
+import re
 from collections import Counter
 
 import pyarrow as pa
@@ -6,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from gleaner.plans import queue, streams
+from gleaner.sources.tables import read_table, store_bucketed
 from gleaner.streaming import changelog, jobs
 from gleaner.streaming.queue import DrainPaths, drain_queue, drained_table
 from oracle import assert_same_rows, rows_of_df
@@ -133,3 +135,20 @@ def test_each_batch_of_files_has_its_metrics(spark, scratch):
     assert sorted(tuple(r)[:4] for r in jobs.batch_metrics(spark, paths).collect()) == [(0, 0, 0, 0), (1, 0, 0, 0), (2, 1, 2, 3)]
     assert tuple(totals.first()) == (3, 1, 2, 3, 1, 2, 1.5, 1)
     assert {tuple(r) for r in jobs.counted_words(spark, paths).collect()} == {("a", 1), ("bb", 1)}
+
+
+def test_small_batch_of_runs_reads_few_buckets(spark, sf001, scratch, monkeypatch):
+    store_bucketed(read_table(spark, sf001, "search_hits"), "stream_hits", "search_id", f"{scratch}/hits", 32)
+    runs = read_table(spark, sf001, "search_runs")
+    # Plans tell the number of buckets only where Spark doesn't choose how to read them.
+    spark.conf.set("spark.sql.sources.bucketing.autoBucketedScan.enabled", "false")
+    few = jobs.hits_near_runs(spark.table("stream_hits"), runs.limit(3))
+    read = re.search(r"SelectedBucketsCount: (\d+) out of 32", few._jdf.queryExecution().executedPlan().toString())
+    spark.conf.unset("spark.sql.sources.bucketing.autoBucketedScan.enabled")
+    assert int(read[1]) <= 3
+    os.makedirs(f"{scratch}/source")
+    pq.write_table(pq.read_table(f"{sf001}/search_runs.parquet"), f"{scratch}/source/search_runs.parquet")
+    for limit in (10, 1_000_000):
+        monkeypatch.setattr(jobs, "FEW_RUNS", limit)
+        products = jobs.stream_products(spark, f"{scratch}/source", sf001, jobs.StreamPaths.under(f"{scratch}/out-{limit}"), hits_table="stream_hits")
+        assert_same_rows(products, sf001, streams.PRODUCT_INGEST_STREAM_SQL)
