@@ -157,11 +157,15 @@ def hit_facts(runs: DataFrame, hits: DataFrame, keywords: DataFrame | None = Non
 
 
 def asin_keyword_reach(runs: DataFrame, hits: DataFrame) -> DataFrame:
-    """Per asin: distinct searches and keywords, best rank, first and last sighting."""
-    facts = hit_facts(runs, hits.where(F.col("item.asin").isNotNull())
-                      .select("search_id", "position", F.col("item.asin").alias("asin")))
-    return facts.groupBy("asin").agg(
-        F.count_distinct("search_id").alias("searches"),
+    """Per asin: distinct searches and keywords, best rank, first and last sighting.
+
+    Hits are reduced to one row per asin and search first, so that searches are
+    simply counted and only keywords must be told apart.
+    """
+    found = (hits.where(F.col("item.asin").isNotNull()).groupBy("search_id", F.col("item.asin").alias("asin"))
+             .agg(F.min("position").alias("position")))
+    return hit_facts(runs, found).groupBy("asin").agg(
+        F.count("search_id").alias("searches"),
         F.count_distinct("keyword_id").alias("keywords"),
         F.min("position").alias("best_position"),
         F.min("searched_at").alias("first_seen"), F.max("searched_at").alias("last_seen"))
