@@ -85,12 +85,19 @@ def normalize_phrase_udf(texts: pd.Series) -> pd.Series:
 _ALNUM_RUN = re.compile(r"[^\W_]+")
 
 
+def title_words(text: str) -> list[str]:
+    """The words in order: runs of Unicode letters or digits, NFKC, lower case."""
+    return _ALNUM_RUN.findall(unicodedata.normalize("NFKC", text).lower())
+
+
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def title_words_udf(texts: pd.Series) -> pd.Series:
+    return texts.map(title_words, na_action="ignore")
+
+
 def title_terms(text: str | None) -> list[str] | None:
-    """Sorted distinct word set: runs of Unicode letters or digits, NFKC, lower case."""
-    if text is None:
-        return None
-    folded = unicodedata.normalize("NFKC", text).lower()
-    return sorted(set(_ALNUM_RUN.findall(folded)))
+    """The sorted distinct words of a title."""
+    return None if text is None else sorted(set(title_words(text)))
 
 
 @F.pandas_udf(T.ArrayType(T.StringType()))

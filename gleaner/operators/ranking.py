@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gleaner.functions.text import utc_day
+from gleaner.session import cut_lineage
 
 
 def top_k_per_group(df: DataFrame, groups: list[str], order: list[Column], k: int,
@@ -47,3 +48,20 @@ def with_neighbour(df: DataFrame, series: list[str], order: list[str], value: Co
     within = near("_value").over(Window.partitionBy(*series, "_day").orderBy(*order))
     return (days.withColumn("_near", within).join(beyond, [*series, "_day"])
             .select(*df.columns, F.coalesce("_near", "_beyond").alias(name)))
+
+
+def with_running_sums(df: DataFrame, order: list[Column], sums: dict[str, Column]) -> DataFrame:
+    """``df`` with running sums over all its rows, each row's own value included.
+
+    ``sums`` maps new columns to the values they add up.  ``order`` must be a
+    total order.  Rows are sorted into ranges; only the ranges' totals, one row
+    each, are added up in one task.
+    """
+    placed = cut_lineage(df.withColumns({f"_{name}": value for name, value in sums.items()})
+                         .repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    totals = placed.groupBy("_range").agg(*[F.sum(f"_{name}").alias(name) for name in sums])
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = totals.select("_range", *[F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"_before_{name}") for name in sums])
+    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return placed.join(before, "_range").select(
+        *df.columns, *[(F.col(f"_before_{name}") + F.sum(f"_{name}").over(so_far)).alias(name) for name in sums])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gleaner.functions.numbers import integer_value, is_integer_text
 from gleaner.functions.text import lower_trim, trim_space, upper_trim, utc_day
-from gleaner.operators.products import bad_item
+from gleaner.operators.products import bad_item, drop_failed_searches, failed_search_ids, runs_of_keywords
 from gleaner.operators.ranking import with_neighbour
 
 
@@ -171,6 +171,14 @@ def asin_keyword_reach(runs: DataFrame, hits: DataFrame) -> DataFrame:
         F.min("searched_at").alias("first_seen"), F.max("searched_at").alias("last_seen"))
 
 
+def items_of_keywords(keywords: DataFrame, runs: DataFrame, hits: DataFrame) -> DataFrame:
+    """Distinct (keyword_id, asin): what each keyword row finds in searches that were not discarded."""
+    usable = drop_failed_searches(hits, failed_search_ids(hits)).where(F.col("item.asin").isNotNull())
+    return (usable.select("search_id", F.col("item.asin").alias("asin"))
+            .join(runs_of_keywords(runs.select("search_id", "keyword_id"), keywords), "search_id")
+            .select("keyword_id", "asin").distinct())
+
+
 def price_rows(keywords: DataFrame, runs: DataFrame, hits: DataFrame) -> DataFrame:
     """Hit rows of known keywords with an integer-text item.price amount."""
     price = F.col("item.price")
