@@ -9,7 +9,7 @@ a hot key to one row per partition before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gleaner.functions.numbers import integer_value, is_integer_text
@@ -190,14 +190,25 @@ def price_rows(keywords: DataFrame, runs: DataFrame, hits: DataFrame) -> DataFra
 
 
 def category_price_stats(keywords: DataFrame, runs: DataFrame, hits: DataFrame) -> DataFrame:
-    """Price level and spread per (category, currency)."""
-    return price_rows(keywords, runs, hits).groupBy("category", "currency").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("asin").alias("distinct_asins"),
-        F.min("amount").alias("min_amount"), F.max("amount").alias("max_amount"),
-        F.avg("amount").alias("avg_amount"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY amount)").cast("bigint")
-        .alias("median_amount"))
+    """Price level and spread per (category, currency).
+
+    An item is mostly listed at one price, so rows are first counted per item
+    and amount.  All figures follow from these counts; the median is the first
+    amount that half of the rows don't exceed.
+    """
+    group = ["category", "currency"]
+    counts = price_rows(keywords, runs, hits).groupBy(*group, "asin", "amount").agg(F.count(F.lit(1)).alias("n"))
+    amounts = counts.groupBy(*group, "amount").agg(F.sum("n").alias("n"))
+    whole = Window.partitionBy(*group)
+    half = 2 * F.sum("n").over(whole.orderBy("amount")) >= F.sum("n").over(whole)
+    stats = amounts.withColumn("half", half).groupBy(*group).agg(
+        F.sum("n").alias("rows"), F.min("amount").alias("min_amount"), F.max("amount").alias("max_amount"),
+        (F.sum(F.col("amount").cast("double") * F.col("n")) / F.sum("n")).alias("avg_amount"),
+        F.min(F.when(F.col("half"), F.col("amount"))).alias("median_amount"))
+    items = counts.groupBy(*group).agg(F.count_distinct("asin").alias("distinct_asins"))
+    same = [stats[c].eqNullSafe(items[c]) for c in group]
+    return stats.join(items, same).select(stats["category"], stats["currency"], "rows", "distinct_asins", "min_amount",
+                                          "max_amount", "avg_amount", "median_amount")
 
 
 def price_parse_errors(hits: DataFrame) -> DataFrame:
