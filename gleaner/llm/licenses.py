@@ -1,7 +1,8 @@
 """Recognising licences by their sentences.
 
 Each sentence of a text is normalised and, where it is one that licences are
-known to have, mapped to an identifier.  Licences are rules over the sequence
+known to have, mapped to an identifier; one that grants licences by name is
+mapped to one for each name, unless it denies the grant.  Licences are rules over the sequence
 of identifiers: a rule holds where its sentences come in its order, with no
 other known sentence between them.  Longer rules are tried first, and a
 sentence serves one rule only.
@@ -18,31 +19,56 @@ from pyspark.sql import functions as F
 from gleaner.llm.common import read, tables_of
 from gleaner.session import ship_package
 
-_UNDER = r"(?:licensed|released|distributed|available|published) under (?:the |a )?(?:terms (?:and conditions )?of )?(?:the |a )?"
+#: Words that put a work under the licences named right after them.
+_GRANT = re.compile(r"\b(?:(?:licensed|released|distributed|available|published|licenses this file to you) under|subject to) ")
+#: Words before a grant that deny it.
+_DENIED = re.compile(r"\b(?:not(?! only)|never|no longer|isn t|aren t|none|neither)(?: \w+){0,3} $")
+#: Words that may come before a licence's name, also between two names, and after one.
+_BEFORE = re.compile(r"(?:(?:the|an?|terms|conditions|of|and|or|either|both|any|one|your choice|following|licenses?) )*")
+_AFTER = re.compile(r"(?: (?:licenses?|international|unported|only|or later|or (?:at your option )?any later version|at your option))* ?")
 #: A version as normalised text has it: 2.0 is "2 0"; GNU licences leave out a last 0.
 _VERSION = r"(?:version |v ?)?(\d \d)\b"
 _GNU_VERSION = r"(\d(?: [1-9]\b)?)(?: 0\b)?"
 _GNU = r"(?:gnu )?(lesser |library |affero |l|a)?(?:general public license|gpl)"
 
-#: Known sentences, as patterns on normalised text; a group is a version or variant.
+#: Licence names that can follow a grant, as patterns on normalised text; a group is a version or variant.
+NAMES = {
+    "cc-work": r"(?:cc|creative commons) ((?:by|attribution)(?: (?:nc|nd|sa|non ?commercial|no ?derivatives|no ?derivs|share ?alike))*)\b(?: license)?(?: " + _VERSION + ")?",
+    "cc-zero": r"(?:cc0|creative commons zero)\b(?: 1 0)?(?: universal)?",
+    "gnu-work": r"(?:version " + _GNU_VERSION + " of the )?" + _GNU + r"\b(?: ?(?:version |v ?)?" + _GNU_VERSION + ")?",
+    "gnu-short": r"(?:gnu )?(l|a)?gpl ?v" + _GNU_VERSION,
+    "mit-name": r"mit\b",
+    "bsd-name": r"(?:new |modified |simplified )?(\d clause )?bsd\b(?: (\d clause))?",
+    "mpl-name": r"(?:mozilla public license|mpl)\b(?: " + _VERSION + ")?",
+    "apache-name": r"apache (?=software license|license|version|v ?\d|\d)(?:software )?(?:license)?(?: ?" + _VERSION + ")?",
+    "epl-name": r"(?:eclipse public license|epl)\b(?: " + _VERSION + ")?",
+    "ofl-name": r"(?:(?:sil )?open font license|ofl)\b(?: " + _VERSION + ")?",
+    "boost-name": r"boost software license\b(?: " + _VERSION + ")?",
+    "artistic-name": r"artistic license\b(?: " + _VERSION + ")?",
+    "isc-name": r"isc\b",
+    "zlib-name": r"zlib\b(?: libpng)?",
+    "unlicense-name": r"unlicense\b",
+}
+
+#: Other known sentences, as patterns of the same kind.
 #: A sentence ends at a colon or semicolon too, so none of them reaches beyond one.
 SENTENCES = {
-    "cc-work": _UNDER + r"(?:cc|creative commons) ((?:by|attribution)(?: (?:nc|nd|sa|non ?commercial|no ?derivatives|no ?derivs|share ?alike))*)\b(?: license)?(?: " + _VERSION + ")?",
-    "cc-zero": r"^cc0 (?:1 0 )?universal|has waived all copyright and related or neighboring rights|" + _UNDER + r"(?:cc0|creative commons zero)\b",
-    "gnu-work": r"(?<!a work )" + _UNDER + r"(?:version " + _GNU_VERSION + " of the )?" + _GNU + r"\b(?: ?(?:version |v ?)?" + _GNU_VERSION + ")?",
-    "gnu-short": r"(?<!a work )" + _UNDER + r"(?:gnu )?(l|a)?gpl ?v" + _GNU_VERSION,
+    "cc-zero": r"^cc0 (?:1 0 )?universal|has waived all copyright and related or neighboring rights",
     "gnu-title": r"^gnu (lesser |library |affero )?general public license version " + _GNU_VERSION,
-    "mit-name": _UNDER + r"mit license",
-    "bsd-name": _UNDER + r"(?:new |modified |simplified )?(\d clause )?bsd (\d clause )?license",
-    "mpl-name": r"(?:subject to the terms of the |" + _UNDER + r")mozilla public license(?: " + _VERSION + ")?",
     "mpl-title": r"^mozilla public license " + _VERSION,
-    "apache-name": r"(?:licenses this file to you under the |" + _UNDER + r")apache license(?: " + _VERSION + ")?",
     "apache-title": r"^apache license " + _VERSION,
+    "epl-title": r"^eclipse public license " + _VERSION,
+    "ofl-title": r"^sil open font license " + _VERSION,
+    "boost-title": r"^boost software license " + _VERSION,
     "apache-comply": r"you may not use this file except in compliance with the license",
     "apache-copy": r"you may obtain a copy of the license at",
     "apache-as-is": r"unless required by applicable law or agreed to in writing software",
     "mit-grant": r"permission is hereby granted free of charge to any person obtaining a copy",
     "mit-notice": r"the above copyright notice and this permission notice shall be included in all copies",
+    "boost-grant": r"permission is hereby granted free of charge to any person or organization obtaining a copy",
+    "zlib-grant": r"permission is granted to anyone to use this software for any purpose",
+    "unlicense-domain": r"this is free and unencumbered software released into the public domain",
+    "unlicense-free": r"anyone is free to copy modify publish use compile sell or distribute this software",
     "as-is": r"(?:the|this) software is provided (?:by .{1,120} )?as is",
     "no-liability": r"in no event (?:shall|will) (?:the (?:authors?|copyright (?:holders?|owners?))\b|.{1,120} be (?:held )?liable)",
     "isc-grant": r"permission to use copy modify and (?:or )?distribute this software for any purpose",
@@ -67,6 +93,9 @@ RULES = (
     ("GPL", ("gpl-free", "gpl-version", "gpl-hope", "gpl-copy")),
     ("GPL", ("gpl-free", "gpl-hope", "gpl-copy")),
     ("ISC", ("isc-grant", "as-is", "no-liability")),
+    ("Zlib", ("as-is", "no-liability", "zlib-grant")),
+    ("Unlicense", ("unlicense-domain", "unlicense-free")),
+    ("Boost", ("boost-title", "boost-grant")),
     ("GPL", ("gpl-free", "gpl-version")),
     ("GPL", ("gpl-free",)),
     ("GPL", ("gnu-work",)),
@@ -78,6 +107,19 @@ RULES = (
     ("BSD", ("bsd-name",)),
     ("MPL", ("mpl-name",)),
     ("MPL", ("mpl-title",)),
+    ("EPL", ("epl-name",)),
+    ("EPL", ("epl-title",)),
+    ("OFL", ("ofl-name",)),
+    ("OFL", ("ofl-title",)),
+    ("Boost", ("boost-name",)),
+    ("Boost", ("boost-title",)),
+    ("Boost", ("boost-grant",)),
+    ("Artistic", ("artistic-name",)),
+    ("ISC", ("isc-name",)),
+    ("Zlib", ("zlib-name",)),
+    ("Zlib", ("zlib-grant",)),
+    ("Unlicense", ("unlicense-name",)),
+    ("Unlicense", ("unlicense-domain",)),
     ("CC", ("cc-work",)),
     ("CC0", ("cc-zero",)),
     ("All rights reserved", ("reserved",)),
@@ -87,6 +129,7 @@ RULES = (
 _VARIANTS = {"l": "lesser", "a": "affero", "attribution": "by", "noncommercial": "nc", "noderivatives": "nd", "noderivs": "nd",
              "sharealike": "sa"}
 
+_NAMED = {name: re.compile(pattern) for name, pattern in NAMES.items()}
 _KNOWN = {name: re.compile(pattern) for name, pattern in SENTENCES.items()}
 #: Every known sentence has one of these words.
 _SIGNS = ("licen", "permission", "redistribut", "software", "copyright", "distributed", "received a copy", "in no event",
@@ -129,8 +172,32 @@ def _variant(groups: tuple) -> str:
     return " ".join(parts if "clause" in parts else [w for w in parts if w not in versions] + versions)
 
 
+def named_licenses(plain: str) -> list[tuple[str, str]]:
+    """(identifier, variant) of each licence that a normalised sentence grants by name.
+
+    A grant can name several ("either of ... or ..."); one that is denied names none.
+    """
+    found = []
+    for grant in _GRANT.finditer(plain):
+        before, at = plain[:grant.start()], grant.end()
+        if _DENIED.search(before):
+            continue
+        while True:
+            at = _BEFORE.match(plain, at).end()
+            name, hit = next(((n, m) for n, pattern in _NAMED.items() if (m := pattern.match(plain, at))), (None, None))
+            # GNU licences speak of combining with "a work licensed under" another of them.
+            if not hit or name.startswith("gnu") and before.endswith("a work "):
+                break
+            found.append((name, _variant(hit.groups())))
+            at = _AFTER.match(plain, hit.end()).end()
+    return found
+
+
 def known_sentences(text: str) -> list[tuple[str, str, int, int]]:
-    """(identifier, variant, start, end) of the text's licence sentences, in order, then of its SPDX tags."""
+    """(identifier, variant, start, end) of the text's licence sentences, in order, then of its SPDX tags.
+
+    A sentence that grants several licences comes once for each.
+    """
     low = text.lower()
     if not any(sign in low for sign in _SIGNS):
         return []
@@ -139,10 +206,9 @@ def known_sentences(text: str) -> list[tuple[str, str, int, int]]:
         sentence = m[0].lower()
         if any(sign in sentence for sign in _SIGNS):
             plain = normalised(sentence)
-            for name, pattern in _KNOWN.items():
-                if hit := pattern.search(plain):
-                    found.append((name, _variant(hit.groups()), m.start() + len(m[0]) - len(m[0].lstrip()), m.end()))
-                    break
+            stated = named_licenses(plain) or [(name, _variant(hit.groups())) for name, pattern in _KNOWN.items()
+                                               if (hit := pattern.search(plain))][:1]
+            found += [(*known, m.start() + len(m[0]) - len(m[0].lstrip()), m.end()) for known in stated]
     return found + [("spdx", m[1], m.start(), m.end()) for m in _TAG.finditer(text)]
 
 
