@@ -31,7 +31,7 @@ DOMAIN_WEIGHTS = {"crawl": 2.0, "curated": 3.0}
 LANGUAGE_WEIGHTS = {"en": 5.0, "de": 2.0, "fr": 2.0, "es": 1.0}
 WEIGHTS = {"domain": DOMAIN_WEIGHTS, "lang": LANGUAGE_WEIGHTS, "source": {}}
 
-#: Sources that a crawler gathered; all others are curated.
+#: By default, the sources that a crawler gathered; all others are curated.
 CRAWLED = ("src0",)
 
 
@@ -111,34 +111,43 @@ def epoch_plan(docs: DataFrame, levels: tuple[str, ...], weights: dict[str, dict
         *levels, "whole", F.coalesce("place", F.when(F.col("left") > 0, F.lit((1 << 62) - 1)).otherwise(-1)).alias("place"))
 
 
-def mix(docs: DataFrame, levels: tuple[str, ...] = LEVELS, weights: dict[str, dict[str, float]] | None = None,
-        budget: int | None = None, epochs: int = EPOCHS, seed: int = 0) -> DataFrame:
+def mix(docs: DataFrame, levels: tuple[str, ...] | dict[str, Column] = LEVELS,
+        weights: dict[str, dict[str, float]] | None = None, budget: int | None = None, epochs: int = EPOCHS,
+        seed: int = 0, epoch: str | None = "epoch") -> DataFrame:
     """``docs`` mixed to target weights: all its columns and ``epoch`` (from 0).
 
-    ``docs`` has doc_id, text and a column for each level.  A document comes
+    ``docs`` has doc_id, text and a column for each level, unless ``levels``
+    says how to work the level out.  ``epoch`` names the added column, which
+    takes the place of one of that name; with None no column is added or
+    replaced.  A document comes
     once for each epoch it is used in.  The budget, in words, is by default
     what the texts have.  Documents are taken whole, so a leaf stays below its
     budget by less than one document.  Null names are a leaf of their own.
     Texts without words cost nothing; a leaf that has no others is used once.
     Rows that repeat an id are used alike.  An empty table gives an empty one.
     """
-    names = [f"__{level}" for level in levels]
-    leaf = dict(zip(names, [F.coalesce(F.col(level).cast("string"), F.lit("")) for level in levels], strict=True))
-    docs = docs.withColumns(leaf)
+    columns = levels if isinstance(levels, dict) else {level: F.col(level) for level in levels}
+    names = [f"__{level}" for level in columns]
+    docs = docs.withColumns({f"__{level}": F.coalesce(c.cast("string"), F.lit("")) for level, c in columns.items()})
     weights = {f"__{level}": w for level, w in (WEIGHTS if weights is None else weights).items()}
     plan = stage(epoch_plan(docs, tuple(names), weights, budget, epochs, seed), "epoch-plan")
     plan = plan.withColumnsRenamed({"whole": "__whole", "place": "__place"})
     used = F.col("__whole") + (_place(seed, F.col("__whole"), F.col("doc_id")) <= F.col("__place")).cast("int")
     return (docs.join(plan, names).withColumn("__used", used).where("__used > 0")
-            .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("__used") - 1)))
-            .drop(*names, "__whole", "__place", "__used"))
+            .withColumn(epoch or "__epoch", F.explode(F.sequence(F.lit(0), F.col("__used") - 1)))
+            .drop(*names, "__whole", "__place", "__used", "__epoch"))
 
 
-def with_domain(docs: DataFrame) -> DataFrame:
+def domain_of(source: Column, crawled: tuple[str, ...] = CRAWLED) -> Column:
+    """The domain that a source belongs to."""
+    return F.when(source.isin(*crawled), "crawl").otherwise("curated")
+
+
+def with_domain(docs: DataFrame, crawled: tuple[str, ...] = CRAWLED) -> DataFrame:
     """Add the domain that a document's source belongs to."""
-    return docs.withColumn("domain", F.when(F.col("source").isin(*CRAWLED), "crawl").otherwise("curated"))
+    return docs.withColumn("domain", domain_of(F.col("source"), crawled))
 
 
-def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
+def mixed_documents(spark: SparkSession, root: str, crawled: tuple[str, ...] = CRAWLED) -> DataFrame:
     """Which documents a corpus of target weights takes, and in which epochs."""
-    return mix(with_domain(read(spark, root, "documents"))).select("doc_id", "domain", "lang", "source", "epoch")
+    return mix(with_domain(read(spark, root, "documents"), crawled)).select("doc_id", "domain", "lang", "source", "epoch")
