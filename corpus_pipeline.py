@@ -30,7 +30,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents mixed to the target weights; some come more than once."""
-    return mixing.mix(mixing.with_domain(docs)).select(*docs.columns)
+    levels = {"domain": mixing.domain_of(F.col("source")), "lang": F.col("lang"), "source": F.col("source")}
+    return mixing.mix(docs, levels, epoch=None)
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
