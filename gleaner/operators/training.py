@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -122,6 +122,24 @@ def due_exports(lines: DataFrame, files: DataFrame, exported: DataFrame, deliver
             .select("source", "line_no", "filename", "label", "path", "file.file_source", "file.modified_at"))
 
 
+def all_due_exports(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """What ``due_exports`` gives for each delivery in turn, with the ``delivery``, for all at once.
+
+    A line is exported with the file that is there when it comes, and then
+    with each later version whose ``modified_at`` differs from the one before.
+    """
+    path = Window.partitionBy("path").orderBy("file_source")
+    versions = (files.groupBy("path", F.col("source").alias("file_source")).agg(F.max("modified_at").alias("modified_at"))
+                .withColumns({"before": F.lag("modified_at").over(path), "next": F.lead("file_source").over(path)}))
+    there = (F.col("file_source") <= F.col("source")) & (F.col("next").isNull() | (F.col("next") > F.col("source")))
+    # The first version of a file that a line waited for is always due.
+    replaced = (F.col("file_source") > F.col("source")) & (F.col("first") | ~F.col("modified_at").eqNullSafe(F.col("before")))
+    versions = versions.withColumn("first", F.row_number().over(path) == 1)
+    return (with_blob_path(lines).join(versions, "path").where(there | replaced)
+            .select("source", "line_no", "filename", "label", "path", "file_source", "modified_at",
+                    F.greatest("source", "file_source").alias("delivery")))
+
+
 @F.arrow_udf(T.BinaryType())
 def framed_row(rows: pa.Array) -> pa.Array:
     """The framed Example of each row of a struct column, a feature per field."""

@@ -5,11 +5,11 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleaner.operators import training as ops
-from gleaner.session import new_run_dir, unique_name
+from gleaner.session import make_folder, new_run_dir, unique_name
 from gleaner.sinks import tfrecord
 from gleaner.sinks.tables import replace_table
 from gleaner.sources.blobs import list_files, with_contents
@@ -122,6 +122,43 @@ def export_delivery(spark: SparkSession, manifest: DataFrame, files: DataFrame,
     write_records(ops.feature_records(contents), output_dir, prefix, mode="append", note=note)
 
 
+def export_deliveries(spark: SparkSession, manifest: DataFrame, files: DataFrame, deliveries: list[str], output_dir: str,
+                      prefix: str = "cifar-10") -> None:
+    """Export several deliveries that wait, each as ``export_delivery`` does, in the order of their names.
+
+    What each makes due is worked out for all of them at once, so that many
+    deliveries don't read all lines and files many times.  They are still
+    published one after another; a run that stops goes on with the next.
+    """
+    done = _deliveries(output_dir)
+    names = {d["delivery"] for d in done}
+    waiting = sorted(set(deliveries) - names, key=str.encode)
+    if names and waiting and waiting[0].encode() < max(name.encode() for name in names):
+        # One came late, so what is due depends on what was exported meanwhile.
+        for delivery in waiting:
+            export_delivery(spark, manifest, files, delivery, output_dir, prefix)
+        return
+    if not waiting:
+        return
+    place = new_run_dir(spark, "deliveries")
+    order = F.broadcast(spark.createDataFrame([(name, len(done) + i) for i, name in enumerate(waiting)], "delivery string, at long"))
+    due = ops.all_due_exports(ops.parse_manifest(manifest), files.select("source", "path", "modified_at")).join(order, "delivery")
+    parts = due.select("*", F.col("at").alias("part")).repartition("part", F.pmod(F.xxhash64("path"), F.lit(8)))
+    parts.write.partitionBy("part").parquet(f"{place}/exported")
+    rejects = ops.manifest_rejects(manifest).join(order.withColumnsRenamed({"delivery": "source", "at": "part"}), "source")
+    rejects.write.partitionBy("part").parquet(f"{place}/rejects")
+    exported = spark.read.schema(f"{_EXPORTED}, part long").parquet(f"{place}/exported")
+    records = ops.feature_records(_with_delivered(exported, files)).select("part", "record")
+    records.repartition("part", F.pmod(F.xxhash64("record"), F.lit(8))).write.partitionBy("part").parquet(f"{place}/records")
+    # A delivery may have no bad line, or make nothing due; its folder is then empty.
+    for at, delivery in enumerate(waiting, len(done)):
+        found = {kind: f"{place}/{kind}/part={at}" for kind in ("exported", "rejects", "records")}
+        for folder in found.values():
+            make_folder(folder)
+        note = json.dumps({"delivery": delivery, "exported": found["exported"], "rejects": found["rejects"]})
+        write_records(spark.read.schema("record binary").parquet(found["records"]), output_dir, prefix, mode="append", note=note)
+
+
 def _deliveries(output_dir: str) -> list[dict]:
     return [json.loads(export["note"]) for export in tfrecord.exports(output_dir)]
 
@@ -138,15 +175,18 @@ def _exported(spark: SparkSession, deliveries: list[dict]) -> DataFrame:
 
 def _with_delivered(exported: DataFrame, files: DataFrame) -> DataFrame:
     """Exported lines with the bytes of the file version that each was exported with."""
-    versions = files.select("path", F.col("source").alias("file_source"), "content").dropDuplicates(["path", "file_source"])
-    return exported.join(versions, ["path", "file_source"])
+    return exported.join(_versions(files, F.col("content")), ["path", "file_source"])
+
+
+def _versions(files: DataFrame, *columns: Column) -> DataFrame:
+    return files.select("path", F.col("source").alias("file_source"), *columns).dropDuplicates(["path", "file_source"])
 
 
 def delivered_records(spark: SparkSession, files: DataFrame, output_dir: str) -> DataFrame:
     """One row for each record that deliveries exported to ``output_dir``."""
-    rows = _with_delivered(_exported(spark, _deliveries(output_dir)), files)
-    return rows.select("delivery", "source", "line_no", "filename", "label",
-                       F.octet_length("content").cast("bigint").alias("content_length"), F.md5("content").alias("content_md5"))
+    contents = _versions(files, F.octet_length("content").cast("bigint").alias("content_length"), F.md5("content").alias("content_md5"))
+    return (_exported(spark, _deliveries(output_dir)).join(contents, ["path", "file_source"])
+            .select("delivery", "source", "line_no", "filename", "label", "content_length", "content_md5"))
 
 
 def delivery_rejects(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -160,8 +200,7 @@ def training_export_incremental(spark: SparkSession, root: str, output_dir: str
     output_dir = output_dir or new_run_dir(spark, "delivered_exports")
     manifest, files = read_table(spark, root, "image_manifest"), read_table(spark, root, "image_deliveries")
     sources = manifest.select("source").union(files.select("source")).distinct().collect()
-    for delivery in sorted((r["source"] for r in sources), key=str.encode):
-        export_delivery(spark, manifest, files, delivery, output_dir)
+    export_deliveries(spark, manifest, files, [r["source"] for r in sources], output_dir)
     return delivered_records(spark, files, output_dir)
 
 

@@ -1,5 +1,6 @@
 """Exports from files, from deliveries and from any table."""
 
+import datetime as dt
 import glob
 import hashlib
 import os
@@ -8,6 +9,7 @@ from collections import Counter
 import pytest
 
 from gleaner.plans import text, training
+from gleaner.session import new_run_dir
 from gleaner.sinks import tfrecord
 from gleaner.sources.blobs import list_files, with_contents
 from oracle import assert_same_rows, duck, rows_of_df
@@ -146,3 +148,21 @@ def test_words_of_files(spark, scratch):
     counts = text.count_words_in_files(spark, f"{scratch}/in", f"{scratch}/out")
     assert {tuple(r) for r in counts.collect()} == {("a", 4, 3), ("b", 3, 2), ("it's", 1, 1)}
     assert {r["value"] for r in spark.read.text(f"{scratch}/out").collect()} == {"a: 4", "b: 3", "it's: 1"}
+
+
+def test_waiting_deliveries_are_worked_out_at_once(spark, monkeypatch):
+    # Made-up deliveries: a line that waits for its file, a file sent again, one replaced twice, and one with nothing to export.
+    day = [dt.datetime(2026, 3, d) for d in range(1, 9)]
+    lines = spark.createDataFrame([("a", 1, "x.png,1"), ("a", 2, "late.png,2"), ("b", 1, "x.png,3"), ("b", 2, "bad"), ("d", 1, "x.png,1")],
+                                  "source string, line_no long, line string")
+    files = spark.createDataFrame([("a", "data/images/x.png", day[0], b"1"), ("b", "data/images/late.png", day[1], b"2"),
+                                   ("c", "data/images/x.png", day[0], b"3"), ("d", "data/images/x.png", day[2], b"4"), ("e", "data/images/x.png", day[0], b"")],
+                                  "source string, path string, modified_at timestamp, content binary")
+    one_by_one, at_once = new_run_dir(spark, "one"), new_run_dir(spark, "all")
+    for name in "abcde":
+        training.export_delivery(spark, lines, files, name, one_by_one)
+    training.export_deliveries(spark, lines, files, ["a"], at_once)
+    monkeypatch.setattr(training, "export_delivery", None)
+    training.export_deliveries(spark, lines, files, list("edcba"), at_once)
+    for read in (lambda place: training.delivered_records(spark, files, place), lambda place: training.delivery_rejects(spark, place)):
+        assert sorted(map(tuple, read(at_once).collect())) == sorted(map(tuple, read(one_by_one).collect())) != []
